@@ -22,6 +22,7 @@ import struct
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from . import rules
 
@@ -208,7 +209,7 @@ def wkb_of(type_name: str | None, coords) -> bytes | None:
     return None
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _wkb_udf(types: pd.Series, coords: pd.Series) -> pd.Series:
     return pd.Series([wkb_of(t, c) for t, c in zip(types, coords)], dtype=object)
 

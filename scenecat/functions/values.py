@@ -42,6 +42,11 @@ def attribute_struct(raw_element) -> Column:
     )
 
 
+def named(name: str):
+    """Predicate on an attribute struct: its name equals ``name``."""
+    return lambda a: a["name"] == name
+
+
 def format_double(d) -> Column:
     """Shortest round-trip decimal text of a double, as Python's ``repr``.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +28,38 @@ SESSION_OPTIONS = {
 }
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    The few Python functions that run on executors (WKB encoding, the
+    GeoParquet writer, footer readers) live in this package; a zip of it is
+    added with ``addPyFile`` so every executor can import it.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="scenecat-pkg-")
+    archive = os.path.join(staging, "scenecat.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join("scenecat", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SESSION_OPTIONS` to ``spark`` and return it."""
+    """Apply :data:`SESSION_OPTIONS` to ``spark``, ship the package, return the session."""
     for key, value in SESSION_OPTIONS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 

@@ -97,9 +97,10 @@ def attribute_entries(records: DataFrame, *keep: str) -> DataFrame:
     raw = F.from_json("Attributes", "array<string>")
     entries = F.transform(raw, lambda e, i: F.struct(i.alias("i"), values.attribute_struct(e).alias("a")))
     named = F.filter(entries, lambda x: x["a"]["name"].isNotNull() & (x["a"]["name"] != ""))
-    last = F.filter(named, lambda x: ~F.exists(
-        named, lambda y: (y["i"] > x["i"]) & (y["a"]["name"] == x["a"]["name"])))
-    exploded = records.select(*keep, F.explode(last).alias("x"))
+    staged = records.select(*keep, named.alias("_named"))
+    last = F.filter("_named", lambda x: ~F.exists(
+        F.col("_named"), lambda y: (y["i"] > x["i"]) & (y["a"]["name"] == x["a"]["name"])))
+    exploded = staged.select(*keep, F.explode(last).alias("x"))
     return exploded.select(*keep, F.col("x.a.*"))
 
 
