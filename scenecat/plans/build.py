@@ -59,4 +59,11 @@ def stored_columns(raw: DataFrame, types: dict[str, list[tuple[str, str, str]]])
                     v = values.typed_text(hit["value"], hit["kind"], type_name)
                 expr = F.when(F.col("mission") == mission, v).otherwise(expr)
         cols.append(expr.cast(out_type).alias(column))
-    return parsed.select(*RAW_KEYS, *rules.FIXED_NAMES, *cols, "geometry", "bbox")
+    extra = ["geometry_type"] if "geometry_type" in raw.columns else []
+    return parsed.select(*RAW_KEYS, *rules.FIXED_NAMES, *cols, "geometry", "bbox", *extra)
+
+
+def mission_layout(types: dict[str, list[tuple[str, str, str]]]) -> dict[str, list[str]]:
+    """Stored columns of each mission's files: keys, fixed, its attributes, geometry."""
+    return {m: [*RAW_KEYS, *rules.FIXED_NAMES, *sorted(c for _, _, c in entries), "geometry", "bbox"]
+            for m, entries in types.items()}

@@ -25,6 +25,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # partition folders such as day=20240101 hold text keys, not numbers
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
