@@ -61,6 +61,23 @@ def _filesystem(path: str):
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), os.path.abspath(path))
 
 
+def _nullable_type(t: pa.DataType) -> pa.DataType:
+    if pa.types.is_struct(t):
+        return pa.struct([pa.field(f.name, _nullable_type(f.type), True) for f in t])
+    if pa.types.is_large_list(t):
+        return pa.large_list(pa.field(t.value_field.name, _nullable_type(t.value_type), True))
+    if pa.types.is_list(t):
+        return pa.list_(pa.field(t.value_field.name, _nullable_type(t.value_type), True))
+    if pa.types.is_map(t):
+        return pa.map_(t.key_type, pa.field(t.item_field.name, _nullable_type(t.item_type), True))
+    return t
+
+
+def _nullable(schema: pa.Schema) -> pa.Schema:
+    """The schema with every field, nested ones included, nullable."""
+    return pa.schema([pa.field(f.name, _nullable_type(f.type), True) for f in schema])
+
+
 def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                row_group_rows: int, extra_metadata: dict[str, str], keep_columns: dict | None,
                keep_by: str | None):
@@ -76,7 +93,7 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
 
         def flush(final: bool = False):
             if state["buffer"] and (final or state["buffered"] >= row_group_rows):
-                table = pa.Table.from_batches(state["buffer"])
+                table = pa.concat_tables(state["buffer"])
                 state["writer"].write_table(table, row_group_size=row_group_rows)
                 state["buffer"], state["buffered"] = [], 0
 
@@ -113,7 +130,7 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                         if wanted is not None:
                             names = [n for n in names if n in wanted]
                     state["columns"] = names
-                    schema = piece.select(names).schema
+                    schema = _nullable(piece.select(names).schema)
                     meta = {b"geo": json.dumps(geo_metadata(bbox, types)).encode()}
                     for k, v in extra_metadata.items():
                         meta[k.encode()] = v.encode()
@@ -134,7 +151,8 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                         "geometry_types": types, "parts": list(parts.items()),
                     }
                     state["key"] = key
-                state["buffer"].append(piece.select(state["columns"]))
+                state["buffer"].append(
+                    pa.Table.from_batches([piece.select(state["columns"])]).cast(state["writer"].schema))
                 state["buffered"] += piece.num_rows
                 flush()
                 start = end
