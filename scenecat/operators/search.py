@@ -147,3 +147,29 @@ def scenes_per_tile_year(items: DataFrame, max_cloud: float = 10.0) -> DataFrame
     clear = items.filter(F.col("`eo:cloud_cover`") < max_cloud)
     return (clear.groupBy(F.col("`grid:code`").alias("tile"), F.year("datetime").alias("year"))
             .count().orderBy(F.desc("count"), "tile", "year"))
+
+
+def search_space_time(spark: SparkSession, tables_dir: str, dataset: str = "sentinel-1-grd",
+                      start: str = "2024-05-01", end: str = "2024-06-01",
+                      box: Sequence[float] = (-10.0, 35.0, 30.0, 60.0)) -> DataFrame:
+    """Items of one dataset sensed in [start, end) whose bbox strictly overlaps ``box``."""
+    items = published_items(spark, tables_dir).filter(F.col("dataset") == dataset)
+    return search(items, start, end, box).select(
+        "id", "collection", "datetime", F.col("bbox.xmin").alias("xmin"), F.col("bbox.ymin").alias("ymin"),
+        F.col("bbox.xmax").alias("xmax"), F.col("bbox.ymax").alias("ymax"),
+        F.col("assets.product.href").alias("href"))
+
+
+def search_low_cloud(spark: SparkSession, tables_dir: str, start: str = "2023-01-01",
+                     end: str = "2026-01-01", box: Sequence[float] = (-180.0, -90.0, 180.0, 90.0),
+                     max_cloud: float = 20.0) -> DataFrame:
+    """Optical items in a time window and box whose cloud cover is below a bound (null never matches)."""
+    items = published_items(spark, tables_dir).filter(F.col("mission") == "sentinel-2")
+    return search(items, start, end, box, max_cloud).select(
+        "id", "collection", "datetime", F.col("`eo:cloud_cover`").alias("cloud_cover"))
+
+
+def tile_year_counts(spark: SparkSession, tables_dir: str, max_cloud: float = 10.0) -> DataFrame:
+    """Sentinel-2 scenes under a cloud bound per tile and year."""
+    items = published_items(spark, tables_dir).filter(F.col("mission") == "sentinel-2")
+    return scenes_per_tile_year(items, max_cloud)
