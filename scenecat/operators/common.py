@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,12 @@ def seq_within(df: DataFrame, group: list[str], order: list[Column], name: str =
     first = g.groupBy(*group).agg(F.min("_g").alias("_first"))
     return (g.join(first, group).withColumn(name, F.col("_g") - F.col("_first") + F.lit(1))
             .drop("_g", "_first"))
+
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """Text of a reference SQL statement kept beside the operators (``sql/<name>.sql``)."""
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
