@@ -95,9 +95,14 @@ def audit(spark: SparkSession, store_dir: str, expected: DataFrame) -> DataFrame
                     F.when((found_rows == F.col("expected")) & footer_ok, "ok").otherwise("mismatch").alias("status"))
 
 
-def record_manifest(spark: SparkSession, status: DataFrame, store_dir: str) -> None:
-    """Append day status rows to the store's manifest."""
-    status.write.mode("append").parquet(os.path.join(store_dir, MANIFEST))
+def record_manifest(spark: SparkSession, status: DataFrame, store_dir: str, batch_id: int = 0) -> None:
+    """Record day status rows in the store's manifest under ``batch_id``.
+
+    Rewriting the same batch id replaces its entries, so replaying a batch
+    never duplicates a day.
+    """
+    path = os.path.join(store_dir, MANIFEST, f"batch_id={int(batch_id)}")
+    status.write.mode("overwrite").parquet(path)
 
 
 def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -106,7 +111,7 @@ def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
     fs, local = _filesystem(path)
     if fs.get_file_info(local).type != pafs.FileType.Directory:
         return None
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", path).parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
