@@ -1,0 +1,50 @@
+"""Coarse-to-fine row order of published files, so a thinned overview reads first.
+
+Each item's footprint centre falls in one cell of a quadtree-like grid at
+every level (level ``l`` has cells of ``360 / 2**l`` degrees). At each level
+one item per (file, cell) wins: the smallest id. An item's level is the
+coarsest level at which it wins; items that never win go last. Rows are
+then ordered by (level, cell, id) within the file, so the first rows of a
+file cover the whole extent sparsely and later rows fill it in.
+
+Winners are found with a grouped ``min`` (partial aggregation, no group in
+one task) and joined back; the per-file order is a range-partitioned sort.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .common import seq_within
+from .inventory import published_items
+
+
+def level_of_detail(items: DataFrame, levels: int = 8, file_cols=("dataset", "month")) -> DataFrame:
+    """Items with their level and position within their file in coarse-to-fine order."""
+    fc = list(file_cols)
+    base = items.filter(F.col("bbox").isNotNull()).select(
+        *fc, F.col("cdse:id").alias("item"),
+        ((F.col("bbox.xmin") + F.col("bbox.xmax")) / 2).alias("_cx"),
+        ((F.col("bbox.ymin") + F.col("bbox.ymax")) / 2).alias("_cy"))
+    lv = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    per_level = base.select("*", lv)
+    size = F.lit(360.0) / F.pow(F.lit(2.0), F.col("level"))
+    cells = per_level.withColumn("cell", F.struct(
+        F.floor((F.col("_cx") + 180.0) / size).cast("long").alias("x"),
+        F.floor((F.col("_cy") + 90.0) / size).cast("long").alias("y")))
+    winners = cells.groupBy(*fc, "level", "cell").agg(F.min("item").alias("item"))
+    first_win = winners.groupBy(*fc, "item").agg(F.min("level").alias("lod_level"))
+    ranked = base.join(first_win, [*fc, "item"], "left").withColumn(
+        "lod_level", F.coalesce(F.col("lod_level"), F.lit(levels)))
+    size_at = F.lit(360.0) / F.pow(F.lit(2.0), F.least(F.col("lod_level"), F.lit(levels - 1)))
+    ranked = ranked.withColumn("cell_x", F.floor((F.col("_cx") + 180.0) / size_at).cast("long")).withColumn(
+        "cell_y", F.floor((F.col("_cy") + 90.0) / size_at).cast("long"))
+    order = [F.col("lod_level").asc(), F.col("cell_y").asc(), F.col("cell_x").asc(), F.col("item").asc()]
+    out = seq_within(ranked, fc, order)
+    return out.select(*fc, "item", "lod_level", "cell_x", "cell_y", "seq")
+
+
+def layout_level_of_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coarse-to-fine order of the items of every published file."""
+    return level_of_detail(published_items(spark, tables_dir))
