@@ -173,3 +173,88 @@ def tile_year_counts(spark: SparkSession, tables_dir: str, max_cloud: float = 10
     """Sentinel-2 scenes under a cloud bound per tile and year."""
     items = published_items(spark, tables_dir).filter(F.col("mission") == "sentinel-2")
     return scenes_per_tile_year(items, max_cloud)
+
+
+def find_product(spark: SparkSession, tables_dir: str, product_id: str | None = None) -> DataFrame:
+    """An item by id, reading first only the month its name implies, then every month on a miss.
+
+    Without an id, looks up every item by its own id (a self-check of the month rule).
+    """
+    items = published_items(spark, tables_dir)
+    if product_id is None:
+        return items.select("id", "month", "collection", "datetime")
+    day = product_id.split("_")[1][:8] if "_" in product_id else ""
+    month = f"{day[:4]}-{day[4:6]}" if len(day) == 8 and day.isdigit() else None
+    hit = items.filter((F.col("month") == month) & (F.col("id") == product_id)) if month else None
+    if hit is None or hit.isEmpty():
+        hit = items.filter(F.col("id") == product_id)
+    return hit.select("id", "month", "collection", "datetime")
+
+
+def count_and_preview(spark: SparkSession, tables_dir: str, months: Sequence[str] | None = None,
+                      after: str = "2023-01-01", n: int = 10) -> DataFrame:
+    """Item counts per month over the chosen months, and the first ``n`` items after a date (a preview)."""
+    items = published_items(spark, tables_dir)
+    if months:
+        items = items.filter(F.col("month").isin(list(months)))
+    counts = items.groupBy("month").agg(F.count(F.lit(1)).alias("items"))
+    preview = (items.filter(F.col("datetime") >= F.to_timestamp(F.lit(after)))
+               .orderBy("datetime", "id").limit(n).select("id", "datetime", "month"))
+    return counts.join(preview.groupBy("month").agg(F.collect_list("id").alias("preview")), "month", "left")
+
+
+def export_subset(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("id", "collection", "datetime", "bbox"),
+                  predicate: str = "collection IS NOT NULL", out_dir: str | None = None) -> DataFrame:
+    """Copy chosen rows and columns of the items to new Parquet files; return what was written."""
+    from ..session import new_work_dir
+
+    items = published_items(spark, tables_dir)
+    path = out_dir or new_work_dir(spark, "subset")
+    items.filter(F.expr(predicate)).select(*[F.col(f"`{c}`") for c in columns]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def revisits(items: DataFrame, max_cloud: float = 10.0) -> DataFrame:
+    """Time between successive clear scenes of each tile."""
+    clear = items.filter((F.col("`eo:cloud_cover`") < max_cloud) & F.col("`grid:code`").isNotNull()
+                         & F.col("datetime").isNotNull())
+    w = Window.partitionBy("`grid:code`").orderBy("datetime", "id")
+    prev = F.lag("datetime").over(w)
+    out = clear.select(F.col("`grid:code`").alias("tile"), "id", "datetime", prev.alias("previous"))
+    return out.filter(F.col("previous").isNotNull()).withColumn(
+        "days", (F.unix_micros("datetime") - F.unix_micros("previous")) / F.lit(86_400_000_000.0))
+
+
+def cloud_free_revisits(spark: SparkSession, tables_dir: str, max_cloud: float = 10.0) -> DataFrame:
+    """Revisit intervals of clear Sentinel-2 scenes per tile."""
+    return revisits(published_items(spark, tables_dir).filter(F.col("mission") == "sentinel-2"), max_cloud)
+
+
+def baseline_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acquisitions reprocessed with another processing version than their previous processing."""
+    items = published_items(spark, tables_dir).filter(F.col("datetime").isNotNull())
+    key = [F.col("platform"), F.col("`product:type`"), F.col("`grid:code`"), F.col("datetime")]
+    w = Window.partitionBy(*key).orderBy(F.col("`processing:datetime`").asc_nulls_first(), "id")
+    prev = F.lag("`processing:version`").over(w)
+    out = items.select("platform", F.col("`product:type`").alias("product_type"), F.col("`grid:code`").alias("tile"),
+                       "datetime", "id", F.col("`processing:version`").alias("version"), prev.alias("previous_version"))
+    return out.filter(F.col("previous_version").isNotNull() & (F.col("version") != F.col("previous_version")))
+
+
+def insar_stacks(spark: SparkSession, tables_dir: str, box: Sequence[float] = (-180.0, -90.0, 180.0, 90.0),
+                 relative_orbit: int | None = None) -> DataFrame:
+    """Time-ordered SLC scenes per (relative orbit, direction, mode) over a box, with the gap to the previous."""
+    items = published_items(spark, tables_dir).filter(F.col("dataset") == "sentinel-1-slc")
+    xmin, ymin, xmax, ymax = box
+    items = items.filter((F.col("bbox.xmin") < xmax) & (F.col("bbox.xmax") > xmin)
+                         & (F.col("bbox.ymin") < ymax) & (F.col("bbox.ymax") > ymin))
+    if relative_orbit is not None:
+        items = items.filter(F.col("`sat:relative_orbit`") == relative_orbit)
+    part = [F.col("`sat:relative_orbit`"), F.col("`sat:orbit_state`"), F.col("`sar:instrument_mode`")]
+    w = Window.partitionBy(*part).orderBy("datetime", "id")
+    return items.select(
+        F.col("`sat:relative_orbit`").alias("relative_orbit"), F.col("`sat:orbit_state`").alias("orbit_state"),
+        F.col("`sar:instrument_mode`").alias("mode"), "id", "datetime",
+        F.row_number().over(w).alias("position"),
+        ((F.unix_micros("datetime") - F.unix_micros(F.lag("datetime").over(w))) / F.lit(86_400_000_000.0))
+        .alias("days_since_previous"))
