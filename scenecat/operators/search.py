@@ -217,7 +217,7 @@ def export_subset(spark: SparkSession, tables_dir: str, columns: Sequence[str] =
 def revisits(items: DataFrame, max_cloud: float = 10.0) -> DataFrame:
     """Time between successive clear scenes of each tile."""
     clear = items.filter((F.col("`eo:cloud_cover`") < max_cloud) & F.col("`grid:code`").isNotNull()
-                         & F.col("datetime").isNotNull())
+                         & F.col("`product:type`").like("S2MSI%") & F.col("datetime").isNotNull())
     w = Window.partitionBy("`grid:code`").orderBy("datetime", "id")
     prev = F.lag("datetime").over(w)
     out = clear.select(F.col("`grid:code`").alias("tile"), "id", "datetime", prev.alias("previous"))
