@@ -191,7 +191,10 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")) if group else \
         base.agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_nparts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_file_rows))).cast("int"))
-    tagged = (base.join(sizes.drop("_n"), group, "inner") if group else base.crossJoin(sizes.drop("_n")))
+    # one row per output group / file: small by construction, so broadcast it; a shuffled join
+    # here could be split by skew handling and would scatter one file's rows over tasks
+    tagged = base.join(F.broadcast(sizes.drop("_n")), group, "inner") if group else \
+        base.withColumn("_nparts", F.lit(sizes.first()["_nparts"]))
     tagged = tagged.withColumn("_f_part", F.pmod(F.xxhash64(F.col(split_key)), F.col("_nparts")).cast("int")).drop("_nparts")
     keys_ = group + ["_f_part"]
     stats = tagged.groupBy(*keys_).agg(
@@ -199,7 +202,7 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
         F.min("bbox.xmin").alias("_f_xmin"), F.min("bbox.ymin").alias("_f_ymin"),
         F.max("bbox.xmax").alias("_f_xmax"), F.max("bbox.ymax").alias("_f_ymax"),
         geo.types_in_id_order(F.collect_set("geometry_type")).alias("_f_types"))
-    withstats = tagged.join(stats, keys_, "inner")
+    withstats = tagged.join(F.broadcast(stats), keys_, "inner")
     file_key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in keys_])
     withstats = withstats.withColumn("_f_key", file_key)
     ordered = (withstats.repartition(*[F.col(c) for c in keys_])
