@@ -19,10 +19,6 @@ from ..sources import tables
 from .lines import first_line_per_id, kept_rows
 from .common import with_file_parts
 
-RECORD_TIME_FIELDS = ("content_start", "content_end", "origin_date", "publication_date",
-                      "modification_date", "eviction_date")
-
-
 def record_side(records: DataFrame) -> DataFrame:
     """Record columns renamed with an ``r_`` prefix, ready to join on ``Id``."""
     return records.select(

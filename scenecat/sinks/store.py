@@ -117,4 +117,4 @@ def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """All stored raw rows, columns matched by name across missions."""
     return (spark.read.option("mergeSchema", "true").option("basePath", store_dir)
-            .parquet(*[store_dir]).filter(~F.input_file_name().contains("/_")))
+            .parquet(store_dir))
