@@ -75,3 +75,35 @@ def runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... n-1 for each n of ``lengths``, one after another."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
+
+
+class SpanHashes:
+    """64-bit hashes of any stretches of a byte array, each in constant time.
+
+    Equal stretches have equal hashes wherever they lie. Different ones differ, but for
+    a chance of about 2**-64 for each pair.
+    """
+
+    _values = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+    _step, _back = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+    _powers = _inverse = np.ones(1, np.uint64)
+
+    def __init__(self, data: np.ndarray):
+        own = type(self)
+        if len(own._powers) <= len(data):
+            size = 1 << len(data).bit_length()
+            for name, base in (("_powers", own._step), ("_inverse", own._back)):
+                table = np.full(size, base)
+                table[0] = 1
+                setattr(own, name, np.multiply.accumulate(table))
+        self.before = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(own._values[data] * own._powers[:len(data)], out=self.before[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        h = (self.before[ends] - self.before[starts]) * self._inverse[starts]
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return h ^ (h >> np.uint64(32))
+
+
+#: Whether a byte is one of the spaces that part words.
+IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

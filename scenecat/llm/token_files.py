@@ -147,8 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, path = TaskContext.get().partitionId(), None, f"{folder}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.ids"
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for first, ids, lengths in encoded_slices(texts, tokenizer, end_id):
+            for first, ids, lengths in encoded_slices(batch.column("text"), tokenizer, end_id):
                 if writer is None:
                     fs, at = _opened(path)
                     fs.create_dir(at.rpartition("/")[0], recursive=True)

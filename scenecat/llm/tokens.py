@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from .common import runs
+from .common import IS_SPACE, SpanHashes, runs, utf8
 
-#: Unicode white space, as the tokenizer files' patterns have it.
-_WS = "\t-\r \x85\xa0  -     　"
-#: Pieces that the tokenizers never join tokens across: a word with the one space before it, or white space.
-_PIECES = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+#: First bytes of the characters among which Unicode has further white space.
+_MAY_BE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,51 +19,56 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Codes(dict):
-    def __missing__(self, piece: str) -> int:
-        code = self[piece] = len(self)
-        return code
-
-
 class PieceEncoder:
     """Encodes each distinct piece of text once; special tokens' strings in a text are ordinary text.
 
-    It remembers at most ``most`` pieces between calls, then starts anew, so its memory
-    is bounded while frequent words are found at once.
+    A piece begins at a single space or line end between two words, where these tokenizers
+    never join a token across. At most about ``most`` pieces are remembered between calls;
+    then it starts anew, so memory is bounded.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 2_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.most = most
         self._forget()
 
     def _forget(self) -> None:
-        self.codes, self.ids, self.lengths = _Codes(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another (uint32), and how many each has; null is empty."""
-        if len(self.codes) > self.most:
+        self.known, self.at, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another (uint32), and how many each has."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        space = IS_SPACE[data]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-2] = space[1:-1] & ~space[:-2] & ~space[2:] & ~_MAY_BE_SPACE[data[2:]]
+        begins[offsets] = True
+        starts = np.flatnonzero(begins[:-1])
+        ends = np.append(starts[1:], len(data))
+        hashes, first, codes = np.unique(SpanHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) > self.most:
             self._forget()
-        known, counts, codes = len(self.codes), [], []
-        for text in texts:
-            found = _PIECES.findall(text or "")
-            counts.append(len(found))
-            codes.append(np.fromiter(map(self.codes.__getitem__, found), np.int64, len(found)))
-        if len(self.codes) > known:
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(list(self.codes)[known:], add_special_tokens=False)]
-            self.lengths = np.append(self.lengths, [len(x) for x in new]).astype(np.int64)
-            self.ids = np.append(self.ids, np.fromiter((i for x in new for i in x), np.uint32))
-        if not texts:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        all_codes = np.concatenate(codes)
-        lengths, starts = self.lengths[all_codes], np.cumsum(self.lengths) - self.lengths
-        ids = self.ids[np.repeat(starts[all_codes], lengths) + runs(lengths)]
-        ends = np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
-        return ids, np.diff(ends, prepend=0)
+        place = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            whole = data.tobytes()
+            pieces = [whole[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int32, len(found))
+            self.at = np.insert(self.at, place[new], len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, place[new], lengths)
+            self.known = np.insert(self.known, place[new], hashes[new])
+            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32))
+            place = np.searchsorted(self.known, hashes)
+        lengths = self.lengths[place][codes].astype(np.int64)
+        ids = self.ids[np.repeat(self.at[place][codes], lengths) + runs(lengths)]
+        ends = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, offsets)]
+        return ids, np.diff(ends)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -77,12 +81,12 @@ def encoder(path: str) -> PieceEncoder:
     return _ENCODERS[path]
 
 
-def encoded_slices(texts: list[str | None], path: str, end_id: int, chars: int = 4_000_000):
-    """(first, ids, lengths) for runs of texts of about ``chars`` characters, each text's ids followed by ``end_id``."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or "") + 1
-        if held >= chars or i == len(texts) - 1:
-            ids, lengths = encoder(path).encode(texts[first:i + 1])
-            yield first, np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1
-            first, held = i + 1, 0
+def encoded_slices(texts: pa.Array, path: str, end_id: int, most: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first, ids, lengths) for runs of texts of about ``most`` bytes, each text's ids followed by ``end_id``; null is empty."""
+    data, offsets = utf8(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+        ids, lengths = encoder(path).encode(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        yield first, np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1
+        first = last
