@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -107,3 +109,34 @@ class SpanHashes:
 
 #: Whether a byte is one of the spaces that part words.
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+def slices(offsets: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+    """(first, last) of runs of texts of at most about ``most`` bytes, each at least one text."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+        yield first, last
+        first = last
+
+
+class Words:
+    """The words of some texts.
+
+    ``text`` has them parted by one space each, so a sequence of words has the same bytes
+    wherever it lies; word i is ``text[starts[i]:ends[i]]`` and began at ``origin[i]`` of the
+    given bytes. ``at`` has each text's first word, and at its end the number of words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        word = ~IS_SPACE[data]
+        first = np.append(True, ~word[:-1])[:len(word)]
+        first[offsets[:-1][offsets[:-1] < len(data)]] = True
+        self.origin = np.flatnonzero(word & first)
+        keep = word | ~first
+        keep[1:] |= word[:-1]
+        self.text = np.where(word, data, np.uint8(32))[keep]
+        moved = np.append(0, np.cumsum(keep))
+        self.starts = moved[self.origin]
+        self.ends = moved[np.flatnonzero(word & np.append(first[1:] | ~word[1:], True)[:len(word)])] + 1
+        self.at = np.searchsorted(self.origin, offsets)

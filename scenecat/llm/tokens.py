@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from .common import IS_SPACE, SpanHashes, runs, utf8
+from .common import IS_SPACE, SpanHashes, runs, slices, utf8
 
 #: First bytes of the characters among which Unicode has further white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -84,9 +84,6 @@ def encoder(path: str) -> PieceEncoder:
 def encoded_slices(texts: pa.Array, path: str, end_id: int, most: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first, ids, lengths) for runs of texts of about ``most`` bytes, each text's ids followed by ``end_id``; null is empty."""
     data, offsets = utf8(texts)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+    for first, last in slices(offsets, most):
         ids, lengths = encoder(path).encode(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         yield first, np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1
-        first = last
