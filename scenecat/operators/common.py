@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import keys
+from ..session import new_work_dir
 
 
 def with_file_parts(df: DataFrame, key_col: str = "source_key") -> DataFrame:
@@ -23,25 +24,23 @@ def with_file_parts(df: DataFrame, key_col: str = "source_key") -> DataFrame:
 def global_seq(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add a 1-based position of each row in a total order, without one-task windows.
 
-    The rows are range-partitioned and sorted on ``order``; each partition's
-    rows get a local index, and a per-partition offset is taken from the
-    running sum of partition sizes. The offset table has one row per shuffle
-    partition, so joining it is a broadcast of bounded size. The order should
-    be total (end with a unique key) for the result to be deterministic.
+    The rows are range-partitioned, sorted on ``order`` and stored with their
+    task and place in it; offsets are the running sum of the tasks' row counts,
+    taken from that stored copy. Taken from the plan instead, another run of the
+    sort could deal the rows differently and no longer fit the counts. The offset
+    table has one row per task. The order should be total (end with a unique key)
+    for the result to be deterministic.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
-    local = sorted_df.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return (out.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(1))
-            .drop("_pid", "_mid", "_local", "_off"))
+    spark = df.sparkSession
+    path = new_work_dir(spark, "ordered")
+    (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path))
+    stored = spark.read.parquet(path)
+    sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_least"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_pid", (F.coalesce(before, F.lit(0)) - F.col("_least") + F.lit(1)).alias("_off"))
+    return (stored.join(offsets, "_pid").withColumn(name, F.col("_off") + F.col("_mid"))
+            .select(*df.columns, name))
 
 
 def seq_within(df: DataFrame, group: list[str], order: list[Column], name: str = "seq") -> DataFrame:
