@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import SPACE_CLASS, SpanHashes, Stored, Words, parts_for, slices, table, utf8
-
-#: Stands for a null doc_id: later than any other document.
-_LAST = np.int64(2**63 - 1)
-
-
-def _doc_ids(part: pa.Table) -> np.ndarray:
-    return part.column("doc_id").combine_chunks().fill_null(int(_LAST)).to_numpy(zero_copy_only=False)
-
+from .hash_sets import among, doc_ids, lowest, packed, unpacked
 
 def _windows(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Words]]:
     """For runs of texts: the first text, the words where windows of ``size`` words begin, the windows' hashes, the words."""
@@ -40,32 +33,6 @@ def _owner(words: Words, begin: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.at, begin, "right") - 1
 
 
-def _among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Which of ``values`` are in the sorted ``found``."""
-    if not len(found):
-        return np.zeros(len(values), bool)
-    return found[np.minimum(np.searchsorted(found, values), len(found) - 1)] == values
-
-
-def _lowest(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes, ascending, with the smallest document of each."""
-    order = np.argsort(hashes, kind="stable")
-    hashes = hashes[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-    return hashes[first], np.minimum.reduceat(docs[order], first) if len(first) else docs[:0]
-
-
-def _packed(columns: dict[str, np.ndarray], cuts: np.ndarray, **same: int) -> pa.Table:
-    """One row per stretch between ``cuts``, each column's numbers as bytes."""
-    some = np.flatnonzero(np.diff(cuts))
-    out = {"bucket": pa.array(some, pa.int32())} | {k: pa.array([v] * len(some), pa.int32()) for k, v in same.items()}
-    return pa.table(out | {k: pa.array([v[cuts[i]:cuts[i + 1]].tobytes() for i in some], pa.binary()) for k, v in columns.items()})
-
-
-def _read(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
-
-
 def remove_repeats(docs: DataFrame, run: Stored, window: int = 50, part_bytes: int = 16_000_000) -> DataFrame:
     """``docs`` without the words that an earlier document has in the same passage of ``window`` words.
 
@@ -89,7 +56,7 @@ def remove_repeats(docs: DataFrame, run: Stored, window: int = 50, part_bytes: i
 
     def probes(part: pa.Table) -> pa.Table:
         data, offsets = utf8(part.column("text"))
-        ids, hashes, docs_of, blocks = _doc_ids(part), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        ids, hashes, docs_of, blocks = doc_ids(part), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for first, begin, found, words in _windows(data, offsets, half):
             owner = _owner(words, begin)
             hashes.append(found >> short)
@@ -108,23 +75,23 @@ def remove_repeats(docs: DataFrame, run: Stored, window: int = 50, part_bytes: i
 
     def hits(bucket: pa.Table) -> pa.Table:
         """The probes of each part that meet a block and stand in more than one document."""
-        own = _read(bucket.column("probes"), np.uint32)
+        own = unpacked(bucket.column("probes"), np.uint32)
         every = np.sort(np.concatenate(own))
-        many = np.union1d(every[1:][every[1:] == every[:-1]], np.concatenate(_read(bucket.column("shared"), np.uint32)))
-        many = np.intersect1d(many, np.concatenate(_read(bucket.column("blocks"), np.uint32)))
+        many = np.union1d(every[1:][every[1:] == every[:-1]], np.concatenate(unpacked(bucket.column("shared"), np.uint32)))
+        many = np.intersect1d(many, np.concatenate(unpacked(bucket.column("blocks"), np.uint32)))
         top = np.uint64(bucket.column("bucket")[0].as_py() << 32)
-        return pa.table({"_part": bucket.column("_part"), "hits": pa.array([(x[_among(x, many)].astype(np.uint64) + top).tobytes() for x in own], pa.binary())})
+        return pa.table({"_part": bucket.column("_part"), "hits": pa.array([(x[among(x, many)].astype(np.uint64) + top).tobytes() for x in own], pa.binary())})
 
     def candidates(part: pa.Table, found: pa.Table) -> pa.Table:
         """Hashes of the windows that hold a hit, each with its smallest document of the part."""
-        anchors = np.sort(np.concatenate([*_read(found.column("hits"), np.uint64), np.zeros(0, np.uint64)]))
+        anchors = np.sort(np.concatenate([*unpacked(found.column("hits"), np.uint64), np.zeros(0, np.uint64)]))
         hashes, docs_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         if part.num_rows and len(anchors):
             data, offsets = utf8(part.column("text"))
-            ids = _doc_ids(part)
+            ids = doc_ids(part)
             for first, begin, stretches, words in _windows(data, offsets, half):
                 hit = np.zeros(len(words.starts) + 2, np.int64)
-                hit[begin[_among(stretches >> short, anchors)] + 1] = 1
+                hit[begin[among(stretches >> short, anchors)] + 1] = 1
                 hit = np.cumsum(hit)
                 stop = np.repeat(words.at[1:], np.diff(words.at))
                 whole = np.flatnonzero(np.arange(len(stop)) + window <= stop)
@@ -132,24 +99,24 @@ def remove_repeats(docs: DataFrame, run: Stored, window: int = 50, part_bytes: i
                 if len(whole):
                     hashes.append(SpanHashes(words.text).of(words.starts[whole], words.ends[whole + window - 1]))
                     docs_of.append(ids[first + _owner(words, whole)])
-        hashes, docs_of = _lowest(np.concatenate(hashes), np.concatenate(docs_of))
+        hashes, docs_of = lowest(np.concatenate(hashes), np.concatenate(docs_of))
         cuts = np.append(np.searchsorted(hashes >> short, edges[:-1].astype(np.uint64)), len(hashes))
-        return _packed({"hashes": hashes, "docs": docs_of}, cuts, _part=part.column("_part")[0].as_py() if part.num_rows else 0)
+        return packed({"hashes": hashes, "docs": docs_of}, cuts, _part=part.column("_part")[0].as_py() if part.num_rows else 0)
 
     def earlier(bucket: pa.Table) -> pa.Table:
         """For each part, the windows that a smaller document of another part has."""
-        own, owners = _read(bucket.column("hashes"), np.uint64), _read(bucket.column("docs"), np.int64)
-        every, lowest = _lowest(np.concatenate(own), np.concatenate(owners))
-        return pa.table({"_part": bucket.column("_part"), "earlier": pa.array([h[lowest[np.searchsorted(every, h)] < d].tobytes() for h, d in zip(own, owners)], pa.binary())})
+        own, owners = unpacked(bucket.column("hashes"), np.uint64), unpacked(bucket.column("docs"), np.int64)
+        every, least = lowest(np.concatenate(own), np.concatenate(owners))
+        return pa.table({"_part": bucket.column("_part"), "earlier": pa.array([h[least[np.searchsorted(every, h)] < d].tobytes() for h, d in zip(own, owners)], pa.binary())})
 
     def cleaned(part: pa.Table, found: pa.Table) -> pa.Table:
-        elsewhere = np.sort(np.concatenate([*_read(found.column("earlier"), np.uint64), np.zeros(0, np.uint64)]))
+        elsewhere = np.sort(np.concatenate([*unpacked(found.column("earlier"), np.uint64), np.zeros(0, np.uint64)]))
         data, offsets = utf8(part.column("text"))
-        ids, spans = _doc_ids(part), list(_windows(data, offsets, window))
-        every, lowest = _lowest(np.concatenate([np.zeros(0, np.uint64), *(s[2] for s in spans)]), np.concatenate([ids[:0], *(ids[s[0] + _owner(s[3], s[1])] for s in spans)]))
+        ids, spans = doc_ids(part), list(_windows(data, offsets, window))
+        every, least = lowest(np.concatenate([np.zeros(0, np.uint64), *(s[2] for s in spans)]), np.concatenate([ids[:0], *(ids[s[0] + _owner(s[3], s[1])] for s in spans)]))
         texts, n_words, n_removed = [], [], []
         for first, begin, hashes, words in spans:
-            repeated = _among(hashes, elsewhere) | (lowest[np.searchsorted(every, hashes)] < ids[first + _owner(words, begin)])
+            repeated = among(hashes, elsewhere) | (least[np.searchsorted(every, hashes)] < ids[first + _owner(words, begin)])
             change = np.zeros(len(words.starts) + 1, np.int64)
             np.add.at(change, begin[repeated], 1)
             np.add.at(change, begin[repeated] + window, -1)
