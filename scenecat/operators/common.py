@@ -32,7 +32,7 @@ def global_seq(df: DataFrame, order: list[Column], name: str = "seq") -> DataFra
     for the result to be deterministic.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "ordered")
+    path = new_work_dir(spark, "ordered") + "/rows"
     (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
      .withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path))
     stored = spark.read.parquet(path)
