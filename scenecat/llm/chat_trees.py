@@ -34,7 +34,9 @@ def branches(replies: DataFrame, run: Stored, best: int = 1) -> DataFrame:
     ways, left = [up], up.where("up IS NOT NULL").count()
     while left:
         above = up.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        up = run.keep(up.join(above, ["tree", "up"], "left").select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")))
+        further = (up.where("up IS NOT NULL").join(above, ["tree", "up"], "left")
+                   .select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")))
+        up = run.keep(further.union(up.where("up IS NULL")))
         ways.append(up)
         before, left = left, up.where("up IS NOT NULL").count()
         if left == before:
