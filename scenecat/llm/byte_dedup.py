@@ -2,7 +2,8 @@
 
 Every window of bytes has a smallest hash among the shorter stretches in it, and equal
 windows have the same one. These few values are exchanged first; only windows whose
-value stands in several documents are compared themselves, by their own hashes.
+value stands in several documents are compared themselves, by their own hashes. Exact
+copies of whole texts are told by their digest before that and take no part in it.
 Documents are dealt to parts in the order of doc_id, so an earlier part's window is
 always an earlier document's.
 """
@@ -31,14 +32,18 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - held)], values[width - held:]) if held < width else values
 
 
-def _windows(part: pa.Table, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, SpanHashes]]:
-    """For runs of texts: the first and last, where windows begin, each one's smallest stretch hash, all hashes."""
+def _windows(part: pa.Table, size: int, copies: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, SpanHashes]]:
+    """For runs of texts: the first and last, where windows begin, their texts, each one's smallest stretch hash, all hashes.
+
+    Texts of the documents in ``copies`` have no windows.
+    """
     data, offsets = utf8(part.column("text"))
+    is_copy = among(doc_ids(part), copies)
     for first, last in slices(offsets):
         own, ends = data[offsets[first]:offsets[last]], offsets[first + 1:last + 1] - offsets[first]
         hashes, n = SpanHashes(own), len(own) - size + 1
         if n < 1:
-            yield first, last, np.zeros(0, np.int64), np.zeros(0, np.uint64), hashes
+            yield first, last, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), hashes
             continue
         at = np.arange(len(own) - STRETCH + 1)
         least = _smallest(hashes.of(at, at + STRETCH), size - STRETCH + 1)
@@ -46,7 +51,10 @@ def _windows(part: pa.Table, size: int) -> Iterator[tuple[int, int, np.ndarray,
         np.add.at(crossing, np.maximum(0, ends - size + 1), 1)
         np.add.at(crossing, ends, -1)
         begin = np.flatnonzero(np.cumsum(crossing)[:n] == 0)
-        yield first, last, begin, least[begin], hashes
+        owner = np.repeat(np.arange(first, last), np.diff(np.searchsorted(begin, np.append(0, ends))))
+        own_text = ~is_copy[owner]
+        begin, owner = begin[own_text], owner[own_text]
+        yield first, last, begin, owner, least[begin], hashes
 
 
 def _heads(values: np.ndarray) -> np.ndarray:
@@ -79,11 +87,15 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
     def number(part: pa.Table) -> int:
         return part.column("_part")[0].as_py()
 
-    def probes(part: pa.Table) -> pa.Table:
+    def copies_in(found: pa.Table) -> np.ndarray:
+        lists = found.column("copies").drop_null().combine_chunks()
+        return np.sort(lists.flatten().to_numpy(zero_copy_only=False)) if len(lists) else np.zeros(0, np.int64)
+
+    def probes(part: pa.Table, found: pa.Table) -> pa.Table:
+        if not part.num_rows:
+            return packed({"hashes": np.zeros(0, np.uint64)}, cuts(np.zeros(0, np.uint64)), _part=0)
         ids, values, owners = doc_ids(part), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        offsets = utf8(part.column("text"))[1]
-        for first, _, begin, least, _ in _windows(part, window):
-            owner = np.searchsorted(offsets, begin + offsets[first], "right") - 1
+        for _, _, _, owner, least, _ in _windows(part, window, copies_in(found)):
             heads = np.union1d(_heads(least), _heads(owner))
             values.append(least[heads])
             owners.append(ids[owner[heads]])
@@ -101,21 +113,20 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
         several = np.union1d(every[1:][every[1:] == every[:-1]], np.concatenate([x[(x & np.uint64(1)) == 1] for x in own]) >> np.uint64(1))
         return pa.table({"_part": bucket.column("_part"), "hits": pa.array([x[among(x, several)].tobytes() for x in plain], pa.binary())})
 
-    def compared(part: pa.Table, hits: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    def compared(part: pa.Table, found: pa.Table, hits: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For runs of texts: the first and last, and the begins, hashes and texts of the windows that hold a hit."""
-        offsets = utf8(part.column("text"))[1]
-        for first, last, begin, least, hashes in _windows(part, window):
+        for first, last, begin, owner, least, hashes in _windows(part, window, copies_in(found)):
             heads = _heads(least)
             hit = np.repeat(among(least[heads] >> np.uint64(1), hits), np.diff(np.append(heads, len(least))))
             begin = begin[hit]
-            yield first, last, begin, hashes.of(begin, begin + window), np.searchsorted(offsets, begin + offsets[first], "right") - 1
+            yield first, last, begin, hashes.of(begin, begin + window), owner[hit]
 
     def joined(column: pa.ChunkedArray) -> np.ndarray:
         return np.sort(np.concatenate([np.zeros(0, np.uint64), *unpacked(column.drop_null(), np.uint64)]))
 
     def candidates(part: pa.Table, found: pa.Table) -> pa.Table:
         hits = joined(found.column("hits"))
-        some = [h for *_, h, _ in compared(part, hits)] if part.num_rows and len(hits) else []
+        some = [h for *_, h, _ in compared(part, found, hits)] if part.num_rows and len(hits) else []
         hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *some]))
         return packed({"hashes": hashes}, cuts(hashes), _part=number(part) if part.num_rows else 0)
 
@@ -132,8 +143,9 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
             return pa.table({"doc_id": pa.array([], pa.int64()), "kept": pa.array([], pa.binary())} | {c: pa.array([], pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")})
         hits, elsewhere = joined(found.column("hits")), joined(found.column("earlier"))
         data, offsets = utf8(part.column("text"))
-        ids, runs_ = doc_ids(part), list(compared(part, hits))
+        ids, runs_ = doc_ids(part), list(compared(part, found, hits))
         every, least = lowest(np.concatenate([r[3] for r in runs_]), ids[np.concatenate([r[4] for r in runs_])])
+        whole = among(ids, copies_in(found)) & (np.diff(offsets) >= window)
         kept, removed, spans = [], [], []
         for first, last, begin, hashes, owner in runs_:
             base, size = offsets[first], offsets[last] - offsets[first]
@@ -141,6 +153,9 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
             change = np.zeros(size + 1, np.int32)
             np.add.at(change, begin, 1)
             np.add.at(change, begin + window, -1)
+            copied = first + np.flatnonzero(whole[first:last])
+            np.add.at(change, offsets[copied] - base, 1)
+            np.add.at(change, offsets[copied + 1] - base, -1)
             gone = np.cumsum(change[:-1]) > 0
             ends = offsets[first:last + 1] - base
             starts = gone & np.append(True, ~gone[:-1])[:size]
@@ -154,7 +169,11 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
                          "n_removed": np.concatenate(removed), "n_spans": np.concatenate(spans)})
 
     sets = "bucket int, _part int, hashes binary"
-    hits = run.keep(dealt.groupBy("_part").applyInArrow(probes, sets).groupBy("bucket").applyInArrow(met, "_part int, hits binary"))
+    digests = run.keep(dealt.where("doc_id IS NOT NULL AND text IS NOT NULL").select("_part", "doc_id", F.sha2("text", 256).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = run.keep(digests.join(firsts, "digest").where("doc_id > first").groupBy("_part").agg(F.collect_list("doc_id").alias("copies")))
+    probed = dealt.groupBy("_part").cogroup(copies.groupBy("_part")).applyInArrow(probes, sets)
+    hits = run.keep(probed.groupBy("bucket").applyInArrow(met, "_part int, hits binary")).unionByName(copies, allowMissingColumns=True)
     sent = dealt.groupBy("_part").cogroup(hits.groupBy("_part")).applyInArrow(candidates, sets)
     known = run.keep(sent.groupBy("bucket").applyInArrow(earlier, "_part int, earlier binary"))
     both = hits.unionByName(known, allowMissingColumns=True)
