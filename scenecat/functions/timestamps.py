@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # date (extended or basic), then optionally one separator character and a
-# time (hh[:mm[:ss]] or hhmm[ss]) with an optional fraction, then an optional
+# time (hh[:mm[:ss]] or hhmmss), a fraction only after seconds, then an optional
 # Z or +hh:mm offset.
 ISO_SHAPE = (
     r"^(\d{4}-\d{2}-\d{2}|\d{8})"
-    r"(?:.(\d{2}(?::\d{2}(?::\d{2})?)?|\d{6}|\d{4})(?:\.(\d+))?)?"
+    r"(?:.(\d{2}(?::\d{2}(?::\d{2})?)?|\d{6})(?:(?<=:\d{2}:\d{2}|\d{6})\.(\d+))?)?"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 CANONICAL_MS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
@@ -28,15 +28,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(value) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(_col(value), r"^\s+|\s+$", "")
+
+
 def is_blank(value) -> Column:
     """True for null or white-space-only text."""
     v = _col(value)
-    return v.isNull() | (F.trim(v) == "")
+    return v.isNull() | (trimmed(v) == "")
 
 
 def parse_iso(value) -> Column:
     """UTC timestamp of an ISO-8601 text, null when blank or unparseable."""
-    s = F.trim(_col(value))
+    s = trimmed(value)
     ok = s.rlike(ISO_SHAPE)
     date = F.regexp_replace(F.regexp_extract(s, ISO_SHAPE, 1), "-", "")
     clock = F.rpad(F.regexp_replace(F.regexp_extract(s, ISO_SHAPE, 2), ":", ""), 6, "0")

@@ -18,6 +18,7 @@ Scale notes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -142,9 +143,16 @@ def search(items: DataFrame, start: str, end: str, box: Sequence[float],
     return items.filter(cond)
 
 
+def one_per_acquisition(items: DataFrame, product_type: str = "S2MSI2A") -> DataFrame:
+    """Items of one product type, each tile and sensing time once: the product with the last id (the newest processing)."""
+    own = items.filter((F.col("`product:type`") == product_type) & F.col("`grid:code`").isNotNull() & F.col("datetime").isNotNull())
+    return (own.groupBy("`grid:code`", "datetime").agg(F.max(F.struct("id", "`eo:cloud_cover`")).alias("_last"))
+            .select("`grid:code`", "datetime", "_last.*"))
+
+
 def scenes_per_tile_year(items: DataFrame, max_cloud: float = 10.0) -> DataFrame:
-    """Scenes under a cloud bound per tile and year, most first."""
-    clear = items.filter(F.col("`eo:cloud_cover`") < max_cloud)
+    """Acquisitions under a cloud bound per tile and year, most first; reprocessed copies count once."""
+    clear = one_per_acquisition(items).filter(F.col("`eo:cloud_cover`") < max_cloud)
     return (clear.groupBy(F.col("`grid:code`").alias("tile"), F.year("datetime").alias("year"))
             .count().orderBy(F.desc("count"), "tile", "year"))
 
@@ -183,8 +191,8 @@ def find_product(spark: SparkSession, tables_dir: str, product_id: str | None =
     items = published_items(spark, tables_dir)
     if product_id is None:
         return items.select("id", "month", "collection", "datetime")
-    day = product_id.split("_")[1][:8] if "_" in product_id else ""
-    month = f"{day[:4]}-{day[4:6]}" if len(day) == 8 and day.isdigit() else None
+    sensed = re.search(r"_(\d{4})(\d{2})\d{2}T", product_id)
+    month = f"{sensed[1]}-{sensed[2]}" if sensed else None
     hit = items.filter((F.col("month") == month) & (F.col("id") == product_id)) if month else None
     if hit is None or hit.isEmpty():
         hit = items.filter(F.col("id") == product_id)
@@ -216,8 +224,7 @@ def export_subset(spark: SparkSession, tables_dir: str, columns: Sequence[str] =
 
 def revisits(items: DataFrame, max_cloud: float = 10.0) -> DataFrame:
     """Time between successive clear scenes of each tile."""
-    clear = items.filter((F.col("`eo:cloud_cover`") < max_cloud) & F.col("`grid:code`").isNotNull()
-                         & F.col("`product:type`").like("S2MSI%") & F.col("datetime").isNotNull())
+    clear = one_per_acquisition(items).filter(F.col("`eo:cloud_cover`") < max_cloud)
     w = Window.partitionBy("`grid:code`").orderBy("datetime", "id")
     prev = F.lag("datetime").over(w)
     out = clear.select(F.col("`grid:code`").alias("tile"), "id", "datetime", prev.alias("previous"))
