@@ -20,7 +20,7 @@ MONTHLY_KEY = r"^([^/]+)\.parquet/(\d{4}-\d{2})\.parquet$"
 # Default public address of the published bucket; every job takes its own.
 DEFAULT_BASE_URL = "https://data.example.org/catalogue"
 # Upstream STAC service whose collections the known ids refer to.
-DEFAULT_STAC_BASE = "https://stac.dataspace.copernicus.eu/v1"
+DEFAULT_STAC_BASE = "https://stac.example.org/v1"
 
 
 def monthly_files(objects: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
