@@ -66,7 +66,7 @@ def coverage_gaps(spark: SparkSession, tables_dir: str, min_gap_hours: float = 2
     return gaps(published_items(spark, tables_dir), min_gap_hours)
 
 
-def _cells(cell_deg: float) -> Column:
+def grid_cells(cell_deg: float) -> Column:
     """Grid cells (cx, cy) covered by an item's bbox."""
     x0 = F.floor(F.col("bbox.xmin") / cell_deg).cast("int")
     x1 = F.floor(F.col("bbox.xmax") / cell_deg).cast("int")
@@ -85,7 +85,7 @@ def colocate(left: DataFrame, right: DataFrame, max_delta_hours: float = 24.0,
         d = df.filter(F.col("bbox").isNotNull() & F.col("datetime").isNotNull())
         return d.select(F.col("cdse:id").alias(f"{prefix}_cdse_id"), F.col("id").alias(f"{prefix}_id"),
                         F.col("bbox").alias(f"{prefix}_bbox"), F.col("datetime").alias(f"{prefix}_t"),
-                        F.explode(_cells(cell_deg)).alias("cell"),
+                        F.explode(grid_cells(cell_deg)).alias("cell"),
                         F.floor(F.unix_micros("datetime") / F.lit(delta_us)).cast("bigint").alias("tbin"))
 
     lt = prep(left, "left")
