@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as geo
 from ..functions import rules
+from ..operators.common import global_seq, seq_within
 
 MANIFEST_SCHEMA = (
     "staged string, relpath string, rows bigint, xmin double, ymin double, xmax double, ymax double, "
@@ -179,7 +180,8 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     Returns the manifest: one dict per published file with its path, rows,
     footer bbox and geometry types. ``part_cols`` become hive-style folders;
     ``keep_columns`` optionally narrows each file's columns by the value of
-    ``keep_by``. With ``replace``, each written partition folder first loses
+    ``keep_by``. Files hold at most ``max_file_rows`` rows and, read by name, continue
+    ``order`` (without one, the order of ``split_key``). With ``replace``, each written partition folder first loses
     the files it held.
     """
     spark = df.sparkSession
@@ -188,20 +190,19 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     base = df
     if "geometry_type" not in base.columns:
         base = base.withColumn("geometry_type", F.lit(None).cast("string"))
-    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")) if group else \
-        base.agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_nparts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_file_rows))).cast("int"))
-    # one row per output group / file: small by construction, so broadcast it; a shuffled join
-    # here could be split by skew handling and would scatter one file's rows over tasks
-    tagged = base.join(F.broadcast(sizes.drop("_n")), group, "inner") if group else \
-        base.withColumn("_nparts", F.lit(sizes.first()["_nparts"]))
-    tagged = tagged.withColumn("_f_part", F.pmod(F.xxhash64(F.col(split_key)), F.col("_nparts")).cast("int")).drop("_nparts")
+    # numbering stores the rows once; footers and files are then both taken from that copy
+    order = list(order) or [F.col(split_key)]
+    numbered = seq_within(base, group, order, "_f_seq") if group else global_seq(base, order, "_f_seq")
+    part = F.floor((F.col("_f_seq") - 1) / F.lit(max_file_rows)).cast("int")
+    tagged = numbered.withColumn("_f_part", part).drop("_f_seq")
     keys_ = group + ["_f_part"]
     stats = tagged.groupBy(*keys_).agg(
         F.count(F.lit(1)).alias("_f_rows"),
         F.min("bbox.xmin").alias("_f_xmin"), F.min("bbox.ymin").alias("_f_ymin"),
         F.max("bbox.xmax").alias("_f_xmax"), F.max("bbox.ymax").alias("_f_ymax"),
         geo.types_in_id_order(F.collect_set("geometry_type")).alias("_f_types"))
+    # one row per file, so broadcast it; a shuffled join here could be split by skew handling
+    # and would scatter one file's rows over tasks
     withstats = tagged.join(F.broadcast(stats), keys_, "inner")
     file_key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in keys_])
     withstats = withstats.withColumn("_f_key", file_key)
