@@ -151,3 +151,7 @@ def test_pieces_decode_to_the_text(spark, docs):
     assert got == {i: " " + t if t else "" for i, t in TEXTS.items() if i < 9}
 
 
+def test_every_document_is_encoded_and_restored(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in piece_lattice.encoded_documents(spark, str(tmp_path)).collect()}
+    assert got.keys() == TEXTS.keys() and all(r.restored and bool(r.ids) == bool(TEXTS[i]) for i, r in got.items())
