@@ -155,3 +155,15 @@ def test_every_document_is_encoded_and_restored(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in piece_lattice.encoded_documents(spark, str(tmp_path)).collect()}
     assert got.keys() == TEXTS.keys() and all(r.restored and bool(r.ids) == bool(TEXTS[i]) for i, r in got.items())
+
+
+def test_ids_are_those_of_the_models_own_library(spark, tmp_path):
+    import sentencepiece
+
+    # made-up texts: words whose best sum of scores isn't their encoding, repeated letters, unknown characters
+    texts = ["Elle est belle", "aaaaaaa  hahahaha\n\nElle", "日本 🙂 naïve▁x\t", "", None, *TEXTS.values()]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in piece_lattice.encoded_documents(spark, str(tmp_path)).collect()}
+    sp = sentencepiece.SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
+    assert {i: r.ids for i, r in got.items()} == {i: sp.encode(t or "") for i, t in enumerate(texts)}
+    assert [i for i, r in got.items() if not r.restored] == [2]  # its ▁ comes back as a space
