@@ -27,6 +27,8 @@ GROUPS = frozenset("div section ul ol table p span".split())
 ASIDE = frozenset("title nav header footer aside form menu dialog button".split())
 ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe widget".split())
 LABELS = frozenset(("article", "main"))
+#: Never main text. A header can hold the headline, and a form or a group named after an aside part the whole page.
+NEVER = ASIDE - {"header", "form"}
 
 
 def _part(tag: str, rest: str) -> str | None:
@@ -40,6 +42,17 @@ def _part(tag: str, rest: str) -> str | None:
     return None
 
 
+def _is_aside(part: str) -> bool:
+    return part in ASIDE or part.split(".")[-1] in ASIDE_WORDS
+
+
+def _in_inset(parts: tuple[str, ...]) -> bool:
+    """Whether something within these parts is surely aside, such as an advert or a notice inside an article."""
+    inner = len(parts) - next((k for k, p in enumerate(reversed(parts)) if p in LABELS), 0)
+    marked = bool(LABELS & set(parts))
+    return bool(NEVER & set(parts)) or marked and any(_is_aside(p) and p.split(".")[-1] != "header" for p in parts[inner:])
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """(tag, text, parts) in page order: a tag with no text or a text with no tag, and the parts around it."""
     inside: list[tuple[str, str | None]] = []
@@ -66,7 +79,7 @@ def learn(pages: Iterable[str]) -> dict[str, float]:
     """Weights of a word in each part, and of each tag (``<tag``), from pages that mark their text as article or main.
 
     A part weighs the log odds of its words lying in the marked text; parts known to be
-    something else start with a hundred words outside it.
+    something else start with a hundred words outside it. Insets of an article are not its text.
     """
     words, tags = Counter(), Counter()
     for page in pages:
@@ -74,26 +87,27 @@ def learn(pages: Iterable[str]) -> dict[str, float]:
         if not any(LABELS & set(parts) for _, _, parts in found):
             continue
         for tag, text, parts in found:
-            marked = bool(LABELS & set(parts))
+            marked = bool(LABELS & set(parts)) and not _in_inset(parts)
             if tag:
                 tags[tag, marked] += 1
             for part in set(parts) - LABELS:
                 words[part, marked] += len(text.split())
     names = {p for p, _ in words} | ASIDE
     odds = lambda c, k, prior: math.log((c[k, True] + 1) / (c[k, False] + 1 + prior))
-    weights = {p: max(-3.0, min(1.0, odds(words, p, 100 * (p in ASIDE or p.split(".")[-1] in ASIDE_WORDS)))) for p in names}
+    weights = {p: max(-3.0, min(1.0, odds(words, p, 100 * _is_aside(p)))) for p in names}
     return weights | {f"<{t}": -0.02 - 0.2 * tags[t, False] / (tags[t, True] + tags[t, False]) for t in {t for t, _ in tags}}
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
-    """The main text, one line per block; empty if no region outweighs its tags."""
+    """The main text, one line per block; empty if no region outweighs its tags.
+
+    Words and tags of aside parts count nothing, so that an inset neither parts the text around it nor enters it.
+    """
     found, scores = list(tokens(page or "")), []
     for tag, text, parts in found:
-        if tag:
-            scores.append(weights.get(f"<{tag}", -0.1))
-            continue
-        known = [weights.get(p, -3.0 if p.split(".")[-1] in ASIDE_WORDS else 1.0) for p in parts if p not in LABELS]
-        scores.append(len(text.split()) * min([1.0, *known]))
+        known = {p: weights.get(p, -3.0 if _is_aside(p) else 1.0) for p in parts if p not in LABELS}
+        aside = _in_inset(parts) or any(_is_aside(p) and w < 0 for p, w in known.items())
+        scores.append(0.0 if aside else weights.get(f"<{tag}", -0.1) if tag else len(text.split()) * min([1.0, *known.values()]))
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, score in enumerate(scores):
         if total <= 0:

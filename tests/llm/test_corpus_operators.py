@@ -144,6 +144,21 @@ def test_main_text_of_pages_without_marked_articles():
     assert main_text.extract(None, weights) == main_text.extract("<nav>only a menu</nav>", weights) == ""
 
 
+def test_insets_neither_part_nor_enter_the_main_text():
+    insets = ["<aside>" + "buy now " * 20 + "</aside>", "<div class='ad'>" + "<a>offer</a> " * 40 + "</div>", "<div class='notice'>" + "please note " * 15 + "</div>"]
+    opening, middle, closing = (f"{word} " * 20 for word in ("opening", "middle", "closing"))
+    for inset in insets:
+        body = f"<p>{opening}</p>{inset}<p>{middle * 5}</p>{inset}<p>{closing}</p>"
+        expected = "\n".join(t.strip() for t in (opening, middle * 5, closing))
+        for sample in ([], [f"<nav>menu</nav><article>{body}</article>"] * 30):
+            weights = main_text.learn(sample)
+            assert main_text.extract(f"<nav>menu</nav><article>{body}</article>", weights) == expected
+            assert main_text.extract(f"<nav>menu</nav>{body}", weights) == expected
+    # a group around the whole page may be named after its sidebar
+    page = "<div class='sidebar'><main><p>one two three</main></div>"
+    assert main_text.extract(page, main_text.learn([page] * 50)) == "one two three"
+
+
 def test_pieces_decode_to_the_text(spark, docs):
     run, model = Stored(spark, "t"), f"{FOLDER}/piece_bpe_32k.model"
     encoded = run.keep(piece_lattice.encode(docs.where("doc_id < 9"), model, run))
