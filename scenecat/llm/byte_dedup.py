@@ -10,6 +10,7 @@ always an earlier document's.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -32,13 +33,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - held)], values[width - held:]) if held < width else values
 
 
-def _windows(part: pa.Table, size: int, copies: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, SpanHashes]]:
+def _windows(part: pa.Table, size: int, is_copy: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, SpanHashes]]:
     """For runs of texts: the first and last, where windows begin, their texts, each one's smallest stretch hash, all hashes.
 
-    Texts of the documents in ``copies`` have no windows.
+    Texts for which ``is_copy`` holds have no windows.
     """
     data, offsets = utf8(part.column("text"))
-    is_copy = among(doc_ids(part), copies)
     for first, last in slices(offsets):
         own, ends = data[offsets[first]:offsets[last]], offsets[first + 1:last + 1] - offsets[first]
         hashes, n = SpanHashes(own), len(own) - size + 1
@@ -87,15 +87,24 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
     def number(part: pa.Table) -> int:
         return part.column("_part")[0].as_py()
 
-    def copies_in(found: pa.Table) -> np.ndarray:
+    def copies_in(part: pa.Table, found: pa.Table) -> np.ndarray:
+        """Which texts an earlier document has whole. Only rows that share their doc_id are told apart by their digests."""
         lists = found.column("copies").drop_null().combine_chunks()
-        return np.sort(lists.flatten().to_numpy(zero_copy_only=False)) if len(lists) else np.zeros(0, np.int64)
+        known = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2) if len(lists) else np.zeros((0, 2), np.int64)
+        ids = doc_ids(part)
+        out, (every, n) = among(ids, np.unique(known[:, 0])), np.unique(ids, return_counts=True)
+        rows = np.flatnonzero(out & among(ids, every[n > 1]))
+        pairs = set(map(tuple, known.tolist())) if len(rows) else ()
+        for row in rows.tolist():
+            text = part.column("text")[row].as_py()
+            out[row] = text is not None and (int(ids[row]), int(hashlib.sha256(text.encode()).hexdigest()[:15], 16)) in pairs
+        return out
 
     def probes(part: pa.Table, found: pa.Table) -> pa.Table:
         if not part.num_rows:
             return packed({"hashes": np.zeros(0, np.uint64)}, cuts(np.zeros(0, np.uint64)), _part=0)
         ids, values, owners = doc_ids(part), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for _, _, _, owner, least, _ in _windows(part, window, copies_in(found)):
+        for _, _, _, owner, least, _ in _windows(part, window, copies_in(part, found)):
             heads = np.union1d(_heads(least), _heads(owner))
             values.append(least[heads])
             owners.append(ids[owner[heads]])
@@ -115,7 +124,7 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
 
     def compared(part: pa.Table, found: pa.Table, hits: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For runs of texts: the first and last, and the begins, hashes and texts of the windows that hold a hit."""
-        for first, last, begin, owner, least, hashes in _windows(part, window, copies_in(found)):
+        for first, last, begin, owner, least, hashes in _windows(part, window, copies_in(part, found)):
             heads = _heads(least)
             hit = np.repeat(among(least[heads] >> np.uint64(1), hits), np.diff(np.append(heads, len(least))))
             begin = begin[hit]
@@ -145,7 +154,7 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
         data, offsets = utf8(part.column("text"))
         ids, runs_ = doc_ids(part), list(compared(part, found, hits))
         every, least = lowest(np.concatenate([r[3] for r in runs_]), ids[np.concatenate([r[4] for r in runs_])])
-        whole = among(ids, copies_in(found)) & (np.diff(offsets) >= window)
+        whole = copies_in(part, found) & (np.diff(offsets) >= window)
         kept, removed, spans = [], [], []
         for first, last, begin, hashes, owner in runs_:
             base, size = offsets[first], offsets[last] - offsets[first]
@@ -170,8 +179,10 @@ def remove_repeated_bytes(docs: DataFrame, run: Stored, window: int = 50, part_b
 
     sets = "bucket int, _part int, hashes binary"
     digests = run.keep(dealt.where("doc_id IS NOT NULL AND text IS NOT NULL").select("_part", "doc_id", F.sha2("text", 256).alias("digest")))
+    short_digest = F.conv(F.substring("digest", 1, 15), 16, 10).cast("long")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = run.keep(digests.join(firsts, "digest").where("doc_id > first").groupBy("_part").agg(F.collect_list("doc_id").alias("copies")))
+    copies = run.keep(digests.join(firsts, "digest").where("doc_id > first")
+                      .groupBy("_part").agg(F.flatten(F.collect_list(F.array("doc_id", short_digest))).alias("copies")))
     probed = dealt.groupBy("_part").cogroup(copies.groupBy("_part")).applyInArrow(probes, sets)
     hits = run.keep(probed.groupBy("bucket").applyInArrow(met, "_part int, hits binary")).unionByName(copies, allowMissingColumns=True)
     sent = dealt.groupBy("_part").cogroup(hits.groupBy("_part")).applyInArrow(candidates, sets)

@@ -65,6 +65,13 @@ def test_bytes_of_earlier_documents_go(spark, docs):
         assert got[i].n_spans == len(re.findall(b"\1+", bytes(gone[i])))
 
 
+def test_only_the_copied_row_of_a_repeated_id_goes(spark):
+    copied, own = prose(20, 60), prose(21, 60)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (3, own + " end")], "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in byte_dedup.remove_repeated_bytes(docs, Stored(spark, "t")).collect())
+    assert got == [(1, copied), (2, ""), (2, own), (3, " end")]
+
+
 def test_near_duplicates_link_to_the_smallest(spark, docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, Stored(spark, "t")).collect()}
     assert got[2].fingerprint == "0" * 16 and {got[i].component_id for i in (2, 3, 4)} == {2}
