@@ -22,10 +22,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group (three-word shingles, three bits)."""
-    groups = simhash.near_duplicates(docs, Stored(spark, "simhash"), shingle=3, most=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_kept"]), "left_semi")
+    """One row of each near-duplicate group (three-word shingles, three bits): the one with the smallest id.
+
+    Rows count by their id and text, so an id may repeat or be null; null ids come last.
+    """
+    run, key = Stored(spark, "simhash"), F.xxhash64("doc_id", "text").alias("_key")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), run, shingle=3, most=3)
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("_n"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key", "_n")
+    first = run.keep(rows.join(docs.select(key, "doc_id").distinct(), "_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first._key", "first._n"))
+    kept = docs.select("*", key).join(first, "_key")
+    if first.where("_n > 1").isEmpty():
+        return kept.select(docs.columns)
+    equal = kept.where("_n > 1").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.where("_n = 1").select(docs.columns).unionByName(equal.select("row.*"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

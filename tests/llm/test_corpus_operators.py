@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from scenecat.llm import (
     byte_dedup, chat_trees, main_text, metric_tree, packing, piece_lattice, quality_rules, simhash, substring_dedup, token_files,
 )
@@ -72,6 +73,14 @@ def test_only_the_copied_row_of_a_repeated_id_goes(spark):
     assert got == [(1, copied), (2, ""), (2, own), (3, " end")]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(seed, 80) for seed in range(30, 34))
+    rows = [(1, a, "x"), (1, a, "w"), (1, b, "x"), (2, a, "x"), (3, b, "x"), (None, a, "x"), (None, c, "x"), (None, c, "x"), (None, d, "x"), (4, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a, "w"), (1, b, "x"), (None, c, "x"), (4, d, "x")}
+
+
 def test_near_duplicates_link_to_the_smallest(spark, docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, Stored(spark, "t")).collect()}
     assert got[2].fingerprint == "0" * 16 and {got[i].component_id for i in (2, 3, 4)} == {2}
