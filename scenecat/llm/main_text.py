@@ -28,17 +28,17 @@ ASIDE = frozenset("title nav header footer aside form menu dialog button".split(
 ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe widget".split())
 LABELS = frozenset(("article", "main"))
 #: Never main text. A header can hold the headline, and a form or a group named after an aside part the whole page.
-NEVER = ASIDE - {"header", "form"}
+NEVER = ASIDE - {"header", "form"} | {"article.comment"}
 
 
 def _part(tag: str, rest: str) -> str | None:
     """The name under which a part of a page is known, or None for other elements."""
+    words = {w for m in _NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower()) if w} if rest else set()
     if tag in PARTS:
-        return tag
-    if tag in GROUPS and rest:
-        words = {w for m in _NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower()) if w}
+        return "article.comment" if tag == "article" and "comment" in words else tag
+    if words:
         told = sorted(words & ASIDE_WORDS)
-        return f"{tag}.{told[0]}" if told else f"{tag}.{min(words)}" if words else None
+        return f"{tag}.{told[0]}" if told else f"{tag}.{min(words)}"
     return None
 
 
@@ -133,8 +133,9 @@ def main_text(pages: DataFrame, sample: int = 500) -> DataFrame:
     Weights come from at most ``sample`` pages, picked by a hash of page_id; pages that mark
     no article add nothing to them. A column ``text`` is replaced, all others stay.
     """
-    some = pages.select("page_id", "html").where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
-    weights = learn(r.html for r in some.collect())
+    filled = pages.where("html IS NOT NULL")
+    chosen = [r.page_id for r in filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()]
+    weights = learn(r.html for r in filled.select("html").where(F.col("page_id").isin(chosen)).limit(sample).collect())
 
     @F.pandas_udf("string")
     def text(column: pd.Series) -> pd.Series:

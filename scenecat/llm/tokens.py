@@ -20,7 +20,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes each distinct piece of text once; special tokens' strings in a text are ordinary text.
+    """Encodes each distinct piece of text once, as the library does: the string of a special token gives its id.
 
     A piece begins at a single space or line end between two words, where these tokenizers
     never join a token across. At most about ``most`` pieces are remembered between calls;
@@ -32,7 +32,6 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.most = most
         self._forget()
 

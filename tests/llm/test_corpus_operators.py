@@ -26,7 +26,7 @@ def prose(seed: int, n: int) -> str:
 SHARED = prose(1, 70)
 TEXTS = {
     1: prose(2, 90) + "\n" + SHARED + " " + prose(3, 40), 2: None, 3: "", 4: "  \t\n ", 5: SHARED, 6: prose(4, 60) + "  " + SHARED,
-    7: SHARED, 8: "short é 🙂 text", 9: prose(5, 3000), 10: prose(5, 3000) + " end", 11: "x " * 200, 12: "short é 🙂 text",
+    7: SHARED, 8: "short é 🙂 text <|endoftext|> a<|endoftext|>b", 9: prose(5, 3000), 10: prose(5, 3000) + " end", 11: "x " * 200, 12: "short é 🙂 text <|endoftext|> a<|endoftext|>b",
 }
 
 
@@ -81,6 +81,17 @@ def test_one_row_of_each_group_stays(spark):
     assert len(kept) == 4 and set(kept) == {(1, a, "w"), (1, b, "x"), (None, c, "x"), (4, d, "x")}
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ("_words", "_lines", "measures", "failed_bits", "_key", "_n", "_part", "n_words", "n_removed", "component_id", "rest", "row")
+    texts = [(1, prose(40, 90)), (2, prose(41, 90)), (3, prose(41, 90)), (4, prose(41, 60) + " " + prose(42, 70)), (5, "short")]
+    docs = spark.createDataFrame([(*d, *[f"{n}{d[0]}" for n in names]) for d in texts], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    for stage, ids in ((corpus_pipeline.keep_good_documents, [1, 2, 3, 4]), (corpus_pipeline.keep_one_of_each_group, [1, 2, 4, 5]),
+                       (corpus_pipeline.remove_repeated_passages, [1, 2, 4, 5])):
+        got = sorted(stage(spark, docs, "").collect())
+        assert [r.doc_id for r in got] == ids and got[0].__fields__ == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in got for n in names)
+
+
 def test_near_duplicates_link_to_the_smallest(spark, docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, Stored(spark, "t")).collect()}
     assert got[2].fingerprint == "0" * 16 and {got[i].component_id for i in (2, 3, 4)} == {2}
@@ -175,6 +186,13 @@ def test_insets_neither_part_nor_enter_the_main_text():
     assert main_text.extract(page, main_text.learn([page] * 50)) == "one two three"
 
 
+def test_comments_in_articles_of_their_own_are_no_main_text():
+    remarks = "".join(f'<article class="comment-body"><p>{"nice post " * 20}</p></article>' for _ in range(9))
+    for page in (f"<article><p>one two three</p></article><section>{remarks}</section>", f"<article><p>one two three</p>{remarks}</article>"):
+        for sample in ([], [page] * 30):
+            assert main_text.extract(page, main_text.learn(sample)) == "one two three"
+
+
 def test_pieces_decode_to_the_text(spark, docs):
     run, model = Stored(spark, "t"), f"{FOLDER}/piece_bpe_32k.model"
     encoded = run.keep(piece_lattice.encode(docs.where("doc_id < 9"), model, run))
