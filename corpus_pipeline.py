@@ -16,9 +16,20 @@ from scenecat.llm.common import Stored, table
 from scenecat.llm.tokens import tokenizer_path
 
 
+def guarded(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and one column ``rest`` for all others, so that none of them meets a name an operator uses."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("rest")] if others else []))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`guarded` put away, in their order."""
+    return docs.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality_rules.ledger(docs).where(quality_rules.passes("v1")).select(docs.columns)
+    return restored(quality_rules.ledger(guarded(docs)).where(quality_rules.passes("v1")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,19 +42,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("_n"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key", "_n")
     first = run.keep(rows.join(docs.select(key, "doc_id").distinct(), "_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first._key", "first._n"))
-    kept = docs.select("*", key).join(first, "_key")
+    kept = docs.select(F.struct("*").alias("row"), key).join(first, "_key")
     if first.where("_n > 1").isEmpty():
-        return kept.select(docs.columns)
-    equal = kept.where("_n > 1").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return kept.where("_n = 1").select(docs.columns).unionByName(equal.select("row.*"))
+        return kept.select("row.*")
+    equal = kept.where("_n > 1").groupBy("_key").agg(F.min("row").alias("row"))
+    return kept.where("_n = 1").select("row.*").unionByName(equal.select("row.*"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier one has; those that keep no word go."""
-    cleaned = substring_dedup.remove_repeats(docs, Stored(spark, "repeats"))
+    cleaned = restored(substring_dedup.remove_repeats(guarded(docs), Stored(spark, "repeats")).where("n_words > n_removed"), docs.columns)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where("n_words > n_removed").select(docs.columns)
+    return cleaned
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
