@@ -33,9 +33,11 @@ NEVER = ASIDE - {"header", "form"} | {"article.comment"}
 
 def _part(tag: str, rest: str) -> str | None:
     """The name under which a part of a page is known, or None for other elements."""
-    words = {w for m in _NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower()) if w} if rest else set()
-    if tag in PARTS:
-        return "article.comment" if tag == "article" and "comment" in words else tag
+    if tag in PARTS and (tag != "article" or not rest):
+        return tag
+    words = {w for m in _NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower()) if w}
+    if tag == "article":
+        return "article.comment" if "comment" in words else tag
     if words:
         told = sorted(words & ASIDE_WORDS)
         return f"{tag}.{told[0]}" if told else f"{tag}.{min(words)}"
