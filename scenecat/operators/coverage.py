@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def density(items: DataFrame) -> DataFrame:
         "dataset", "datetime", F.explode(areas.degree_cells("geometry")).alias("cell"))
     return (seen.groupBy("dataset", F.date_format("datetime", "yyyy-MM").alias("month"), "cell.lon", "cell.lat")
             .agg(F.count(F.lit(1)).alias("products"),
-                 F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("datetime")))).cast("bigint").alias("days")))
+                 F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("datetime")))).cast("bigint").alias("days")))
 
 
 def coverage_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,24 +55,17 @@ def clearest_scene_per_cell(spark: SparkSession, tables_dir: str, dataset: str =
     return clearest(published_items(spark, tables_dir).where(F.col("dataset") == dataset), size)
 
 
-def file_months(start: str, end: str) -> list[str]:
-    """Months whose files can hold items sensed in a window; files go by catalogue day, so one more on each side."""
-    first = (date.fromisoformat(start).replace(day=1) - timedelta(days=1)).replace(day=1)
-    last = date.fromisoformat(end) + timedelta(days=31)
-    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [f"{m // 12}-{m % 12 + 1:02d}" for m in months]
-
-
 def products_over(spark: SparkSession, published: str, boxes: Sequence[tuple] = AREAS, start: str = "2023-01-01",
                   end: str = "2026-01-01", datasets: Sequence[str] | None = None, cell: float = 10.0) -> DataFrame:
     """Items in the folder ``published`` over each area, sensed in [start, end), with the part of the area they cover.
 
-    Only files of the datasets and months asked for are read. Areas and items meet on the grid
+    Only files that can hold such items are read. Areas and items meet on the grid
     cell that holds the lower left corner of what their boxes share, so each pair comes once.
     """
-    items = spark.read.parquet(published).where(F.col("month").isin(file_months(start, end)))
-    if datasets is not None:
-        items = items.where(F.concat_ws("-", "mission", "bucket").isin(list(datasets)))
+    from ..plans.publish import read_items
+
+    around = [min(b[1] for b in boxes), min(b[2] for b in boxes), max(b[3] for b in boxes), max(b[4] for b in boxes)]
+    items = read_items(spark, published, datasets, start, end, around)
     items = items.where((F.col("datetime") >= F.to_timestamp(F.lit(start))) & (F.col("datetime") < F.to_timestamp(F.lit(end)))
                         & F.col("bbox").isNotNull())
     found = items.select(F.col("`cdse:id`").alias("product_id"), F.concat_ws("-", "mission", "bucket").alias("dataset"), "datetime",
@@ -89,10 +81,7 @@ def products_over(spark: SparkSession, published: str, boxes: Sequence[tuple] =
 
 
 def search_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the tables, then list the published products over each of the example areas."""
-    from ..plans.publish import run_publish
-    from ..session import new_work_dir
+    """List the tables' published products over each of the example areas."""
+    from ..plans.publish import published_folder
 
-    published = new_work_dir(spark, "published")
-    run_publish(spark, tables_dir, published)
-    return products_over(spark, published)
+    return products_over(spark, published_folder(spark, tables_dir))

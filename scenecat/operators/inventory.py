@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules, timestamps
+from ..session import filesystem
 from ..sources import tables
 
 MONTHLY_KEY = r"^([^/]+)\.parquet/(\d{4}-\d{2})\.parquet$"
@@ -85,12 +87,9 @@ def export_manifests(rows: DataFrame, out_dir: str) -> tuple[str, str]:
 
 def _single(folder: str, target: str) -> str:
     """Move the one part file Spark wrote in ``folder`` to ``target``; drop the folder."""
-    from ..sinks.geoparquet import _filesystem
-    from pyarrow import fs as pafs
-
-    fs, root = _filesystem(folder)
+    fs, root = filesystem(folder)
     parts = [i for i in fs.get_file_info(pafs.FileSelector(root)) if i.base_name.startswith("part-")]
-    _, dst = _filesystem(target)
+    _, dst = filesystem(target)
     if parts:
         fs.move(parts[0].path, dst)
     else:
@@ -191,17 +190,16 @@ def describe(rolled: DataFrame, info: DataFrame, stac_base: str = DEFAULT_STAC_B
         "items")
 
 
-def published_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items of the newest built rows of every platform-day, tagged with dataset and month."""
+def published_items(spark: SparkSession, tables_dir: str, **choice) -> DataFrame:
+    """Published items of the tables, tagged with dataset and month; ``choice`` is that of :func:`read_items`."""
     from ..plans.build import built_rows
-    from ..plans.publish import publishable_items
-
-    from ..sinks.store import materialise
+    from ..plans.publish import publishable_items, published_folder, read_items
 
-    items = publishable_items(built_rows(spark, tables_dir, drop_prelaunch=True))
-    items = items.withColumn("dataset", F.concat_ws("-", "mission", "bucket"))
-    # the item projection is wide; writing it once keeps the analytic plans small
-    return materialise(spark, items, "items")
+    items = read_items(spark, published_folder(spark, tables_dir), **choice)
+    if "id" in items.columns:
+        return items
+    nothing = publishable_items(built_rows(spark, tables_dir)).where(F.lit(False))
+    return nothing.withColumn("dataset", F.concat_ws("-", "mission", "bucket"))
 
 
 def file_collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,23 +112,11 @@ def colocate(left: DataFrame, right: DataFrame, max_delta_hours: float = 24.0,
 def colocate_missions(spark: SparkSession, tables_dir: str, left: str = "sentinel-1-grd",
                       right: str = "sentinel-2-l2a", max_delta_hours: float = 24.0) -> DataFrame:
     """Scenes of two datasets whose footprints overlap within a time bound of each other."""
-    items = published_items(spark, tables_dir)
+    items = published_items(spark, tables_dir, datasets=[left, right])
     return colocate(items.filter(F.col("dataset") == left), items.filter(F.col("dataset") == right),
                     max_delta_hours)
 
 
-def month_filter(start: str, end: str) -> Column:
-    """Months a search window can touch, widened by one month each side.
-
-    Items are filed under the month of their catalogue day, which can differ
-    from the month of their sensing time; the widening keeps partition
-    pruning safe.
-    """
-    months = F.sequence(F.add_months(F.trunc(F.to_date(F.lit(start)), "month"), -1),
-                        F.add_months(F.trunc(F.to_date(F.lit(end)), "month"), 1), F.expr("interval 1 month"))
-    return F.array_contains(F.transform(months, lambda d: F.date_format(d, "yyyy-MM")), F.col("month"))
-
-
 def search(items: DataFrame, start: str, end: str, box: Sequence[float],
            max_cloud: float | None = None) -> DataFrame:
     """Items sensed in [start, end) whose bbox strictly overlaps ``box``."""
@@ -136,8 +124,6 @@ def search(items: DataFrame, start: str, end: str, box: Sequence[float],
     cond = ((F.col("datetime") >= F.to_timestamp(F.lit(start))) & (F.col("datetime") < F.to_timestamp(F.lit(end)))
             & (F.col("bbox.xmin") < xmax) & (F.col("bbox.xmax") > xmin)
             & (F.col("bbox.ymin") < ymax) & (F.col("bbox.ymax") > ymin))
-    if "month" in items.columns:
-        cond = cond & month_filter(start, end)
     if max_cloud is not None:
         cond = cond & (F.col("`eo:cloud_cover`") < max_cloud)
     return items.filter(cond)
@@ -161,7 +147,7 @@ def search_space_time(spark: SparkSession, tables_dir: str, dataset: str = "sent
                       start: str = "2024-05-01", end: str = "2024-06-01",
                       box: Sequence[float] = (-10.0, 35.0, 30.0, 60.0)) -> DataFrame:
     """Items of one dataset sensed in [start, end) whose bbox strictly overlaps ``box``."""
-    items = published_items(spark, tables_dir).filter(F.col("dataset") == dataset)
+    items = published_items(spark, tables_dir, datasets=[dataset], start=start, end=end, box=box)
     return search(items, start, end, box).select(
         "id", "collection", "datetime", F.col("bbox.xmin").alias("xmin"), F.col("bbox.ymin").alias("ymin"),
         F.col("bbox.xmax").alias("xmax"), F.col("bbox.ymax").alias("ymax"),
@@ -172,7 +158,7 @@ def search_low_cloud(spark: SparkSession, tables_dir: str, start: str = "2023-01
                      end: str = "2026-01-01", box: Sequence[float] = (-180.0, -90.0, 180.0, 90.0),
                      max_cloud: float = 20.0) -> DataFrame:
     """Optical items in a time window and box whose cloud cover is below a bound (null never matches)."""
-    items = published_items(spark, tables_dir).filter(F.col("mission") == "sentinel-2")
+    items = published_items(spark, tables_dir, start=start, end=end, box=box).filter(F.col("mission") == "sentinel-2")
     return search(items, start, end, box, max_cloud).select(
         "id", "collection", "datetime", F.col("`eo:cloud_cover`").alias("cloud_cover"))
 
@@ -251,7 +237,7 @@ def baseline_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insar_stacks(spark: SparkSession, tables_dir: str, box: Sequence[float] = (-180.0, -90.0, 180.0, 90.0),
                  relative_orbit: int | None = None) -> DataFrame:
     """Time-ordered SLC scenes per (relative orbit, direction, mode) over a box, with the gap to the previous."""
-    items = published_items(spark, tables_dir).filter(F.col("dataset") == "sentinel-1-slc")
+    items = published_items(spark, tables_dir, datasets=["sentinel-1-slc"], box=box)
     xmin, ymin, xmax, ymax = box
     items = items.filter((F.col("bbox.xmin") < xmax) & (F.col("bbox.xmax") > xmin)
                          & (F.col("bbox.ymin") < ymax) & (F.col("bbox.ymax") > ymin))

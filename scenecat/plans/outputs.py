@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import keys
 from ..operators.lines import kept_rows
 from ..operators.snapshots import store_snapshot
 from ..session import new_work_dir, prepare
@@ -39,19 +38,15 @@ def write_geoparquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_days(spark: SparkSession, store_dir: str) -> DataFrame:
     """(mission, platform, day, generation, rows) of every stored day, read back."""
-    df = (spark.read.schema("generation string, mission string, platform string, day string")
-          .option("basePath", store_dir).parquet(store_dir))
-    return df.groupBy("mission", "platform", "day").agg(
+    return store.read_days(spark, store_dir).groupBy("mission", "platform", "day").agg(
         F.max("generation").alias("generation"), F.count(F.lit(1)).alias("rows"))
 
 
 def replace_days(spark: SparkSession, store_dir: str, new_raw: DataFrame, day_set: DataFrame,
                  types: dict) -> None:
     """Replace the stored days in ``day_set`` with ``new_raw``; days without new rows are removed."""
-    store.write_days(stored_columns(new_raw, types), store_dir, types)
     empty = day_set.join(new_raw.select("platform", "day").distinct(), ["platform", "day"], "left_anti")
-    emptied = empty.withColumn("mission", keys.mission_of("platform")).collect()
-    store.remove_days(store_dir, [(r["mission"], r["platform"], r["day"]) for r in emptied])
+    store.write_days(stored_columns(new_raw, types), store_dir, types, empty)
 
 
 def write_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +95,8 @@ def scan_geo_footers_of(spark: SparkSession, root: str) -> DataFrame:
                     "xmin", "ymin", "xmax", "ymax")
 
 
-def audit_store(spark: SparkSession, store_dir: str, expected: DataFrame, fail: bool = False) -> DataFrame:
-    """Read-back check of a store against expected day row counts; optionally raise on a mismatch."""
+def audit_store(spark: SparkSession, store_dir: str, expected: DataFrame, fail: bool = True) -> DataFrame:
+    """Read-back check of a store against expected day row counts; raises on a mismatch unless told otherwise."""
     result = store.audit(spark, store_dir, expected)
     if fail:
         bad = result.filter(F.col("status") != "ok").count()

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators.stac import MISSION_COLUMNS, items_of
 from ..session import new_work_dir, prepare
-from ..sinks import store
-from ..sinks.geoparquet import _filesystem, remove_partitions, write_geoparquet
+from ..sinks import file_log, store
+from ..sinks.geoparquet import write_geoparquet
+from ..sources import tables
 from .build import built_rows
 
 ITEM_PARTS = ("mission", "bucket", "month")
@@ -41,43 +42,40 @@ def item_order() -> list:
 
 
 def write_items(items: DataFrame, out_dir: str, months: Sequence[str] | None = None) -> list[dict]:
-    """Write items per (mission, bucket, month); remove outputs of emptied combinations in scope."""
+    """Write items per (mission, bucket, month); combinations in scope that became empty have no output any more."""
     if months:
         items = items.filter(F.col("month").isin(list(months)))
+    before = file_log.files(items.sparkSession, out_dir).select("part", F.col("parts")["month"].alias("month")).distinct()
+    return replace_items(items, out_dir, [r.part for r in before.collect() if not months or r.month in months])
+
+
+def replace_items(items: DataFrame, out_dir: str, parts: Sequence[str]) -> list[dict]:
+    """Write ``items`` per (mission, bucket, month) in place of the outputs ``parts``; all others stay."""
     meta = {STAC_GEOPARQUET_KEY: json.dumps({"version": rules.STAC_GEOPARQUET_VERSION})}
     manifest = write_geoparquet(items, out_dir, part_cols=ITEM_PARTS, order=item_order(),
                                 split_key="cdse:id", extra_metadata=meta,
                                 keep_columns={m: list(c) for m, c in MISSION_COLUMNS.items()},
                                 keep_by="mission")
-    written = {tuple(dict(m["parts"]).get(c) for c in ITEM_PARTS) for m in manifest}
-    stale = []
-    for folder in _existing_partitions(out_dir):
-        key = tuple(dict(p.split("=", 1) for p in folder.split("/")).get(c) for c in ITEM_PARTS)
-        if key not in written and (not months or key[2] in months):
-            stale.append(folder)
-    remove_partitions(out_dir, stale)
+    file_log.commit(items.sparkSession, out_dir, manifest, parts)
     return manifest
 
 
-def _existing_partitions(out_dir: str) -> list[str]:
-    from pyarrow import fs as pafs
+def read_items(spark: SparkSession, out_dir: str, datasets: Sequence[str] | None = None, start: str | None = None,
+               end: str | None = None, box: Sequence[float] | None = None) -> DataFrame:
+    """Published items of some datasets (default all), with ``dataset``; a window or box only saves reading.
 
-    fs, root = _filesystem(out_dir)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return []
-    out = []
-    for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
-        if info.type == pafs.FileType.Directory:
-            rel = info.path[len(root.rstrip("/")) + 1:]
-            parts = rel.split("/")
-            if len(parts) == 3 and all(p.startswith(f"{c}=") for p, c in zip(parts, ITEM_PARTS)):
-                out.append(rel)
-    return out
+    Files are chosen by the times and boxes that their row groups span, not by their month, so
+    items filed under another month than they were sensed in are found too.
+    """
+    files = file_log.files(spark, out_dir).where(file_log.able_to_hold(start, end, box))
+    if datasets is not None:
+        files = files.where(F.concat_ws("-", F.col("parts")["mission"], F.col("parts")["bucket"]).isin(list(datasets)))
+    return file_log.read(out_dir, files).withColumn("dataset", F.concat_ws("-", "mission", "bucket"))
 
 
 def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Items per written output read back from the file footers."""
-    f = store.footers(store.list_files(spark, out_dir))
+    f = store.footers(store.live_files(spark, out_dir))
     return (f.withColumn("mission", F.regexp_extract("path", r"/mission=([^/]+)/", 1))
             .withColumn("bucket", F.regexp_extract("path", r"/bucket=([^/]+)/", 1))
             .withColumn("month", F.regexp_extract("path", r"/month=([^/]+)/", 1))
@@ -102,6 +100,21 @@ def run_publish(spark: SparkSession, tables_dir: str, out_dir: str,
     return counts.select("mission", "bucket", "month", F.col("items").cast("bigint").alias("items"))
 
 
+_FOLDERS: dict[tuple, str] = {}
+
+
+def published_folder(spark: SparkSession, tables_dir: str) -> str:
+    """A folder with the published items of the tables, written once per session and state of the tables' files."""
+    prepare(spark)
+    state = tuple(tables.stored_files(spark, tables_dir, name) for name in ("catalog_rows", "odata_pages"))
+    key = (spark.sparkContext.applicationId, state)
+    if key not in _FOLDERS:
+        folder = new_work_dir(spark, "published")
+        run_publish(spark, tables_dir, folder)
+        _FOLDERS[key] = folder
+    return _FOLDERS[key]
+
+
 def publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every month of a tables folder into a fresh output folder."""
     return run_publish(spark, tables_dir, new_work_dir(spark, "published"))

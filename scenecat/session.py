@@ -8,10 +8,12 @@ else built (a notebook, a cluster launcher, a test).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
 
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 # Options every job relies on: UTC wall clock, microsecond timestamps at rest,
@@ -77,24 +79,39 @@ def shared_root(spark: SparkSession) -> str:
     sees). In local mode an unset value is filled with a fresh private folder,
     which is what tests and single-machine runs want.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder all executors share"
             )
         root = tempfile.mkdtemp(prefix="scenecat-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return _as_spark_sees_it(spark, root)
+
+
+def _as_spark_sees_it(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes it for; local paths stay plain where local files are the default."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    given = jvm.org.apache.hadoop.fs.Path(path)
+    full = given.getFileSystem(conf).makeQualified(given).toString()
+    local = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).getScheme() == "file"
+    return full.removeprefix("file:") if local else full
+
+
+def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow file system of a path as Spark writes it, and the path there; works on executors too."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if "://" not in path:
+        return pafs.LocalFileSystem(), os.path.abspath(path)
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under :func:`shared_root` for one run of one job."""
     path = os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path

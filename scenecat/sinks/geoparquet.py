@@ -14,9 +14,10 @@ therefore works in three steps:
    staging name unique to the task attempt, and returns one manifest row per
    file.
 3. The driver collects the manifest (one row per file) and moves exactly
-   those staged files to their final names. Files left by failed or
-   speculative attempts are never in the manifest and are dropped with the
-   staging folder, which this run created.
+   those staged files to their final names, which no earlier write has used.
+   Files left by failed or speculative attempts are never in the manifest and
+   are dropped with the staging folder, which this run created. The manifest
+   is what :mod:`scenecat.sinks.file_log` makes part of a table.
 
 Large groups are split into several files by a hash of a row key, so no
 file (and no task) has to hold a whole month of a busy dataset.
@@ -34,15 +35,21 @@ import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import geometry as geo
 from ..functions import rules
 from ..operators.common import global_seq, seq_within
+from ..session import filesystem
 
 MANIFEST_SCHEMA = (
-    "staged string, relpath string, rows bigint, xmin double, ymin double, xmax double, ymax double, "
-    "geometry_types array<string>, parts map<string,string>"
+    "staged string, part string, file string, rows bigint, xmin double, ymin double, xmax double, ymax double, "
+    "geometry_types array<string>, parts map<string,string>, groups array<struct<rows:bigint,first:timestamp,"
+    "last:timestamp,xmin:double,ymin:double,xmax:double,ymax:double>>"
 )
+# Columns whose range is kept per row group: a time, and the edges of the bounding box.
+TIMES = ("datetime", "content_start")
+EDGES = {"xmin": "min", "ymin": "min", "xmax": "max", "ymax": "max"}
 
 
 def geo_metadata(bbox: Sequence[float] | None, types: Sequence[str]) -> dict:
@@ -58,10 +65,6 @@ def geo_metadata(bbox: Sequence[float] | None, types: Sequence[str]) -> dict:
     return {"version": rules.GEOPARQUET_VERSION, "primary_column": "geometry", "columns": {"geometry": column}}
 
 
-def _filesystem(path: str):
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), os.path.abspath(path))
-
-
 def _nullable_type(t: pa.DataType) -> pa.DataType:
     if pa.types.is_struct(t):
         return pa.struct([pa.field(f.name, _nullable_type(f.type), True) for f in t])
@@ -79,14 +82,31 @@ def _nullable(schema: pa.Schema) -> pa.Schema:
     return pa.schema([pa.field(f.name, _nullable_type(f.type), True) for f in schema])
 
 
+def group_ranges(meta: pq.FileMetaData) -> list[dict]:
+    """Rows, first and last time and bounding box of each row group of a footer; null where it doesn't say."""
+    places = {meta.schema.column(i).path: i for i in range(meta.num_columns)}
+    time = next((places[t] for t in TIMES if t in places), None)
+    out = []
+    for g in range(meta.num_row_groups):
+        group = meta.row_group(g)
+
+        def value(place: int | None, side: str):
+            known = None if place is None else group.column(place).statistics
+            return getattr(known, side) if known is not None and known.has_min_max else None
+
+        out.append({"rows": group.num_rows, "first": value(time, "min"), "last": value(time, "max")}
+                   | {e: value(places.get(f"bbox.{e}"), side) for e, side in EDGES.items()})
+    return out
+
+
 def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                row_group_rows: int, extra_metadata: dict[str, str], keep_columns: dict | None,
-               keep_by: str | None):
+               keep_by: str | None, run_id: str):
     """The function ``mapInArrow`` runs: write each file's rows, yield manifest rows."""
     stat_cols = ("_f_rows", "_f_xmin", "_f_ymin", "_f_xmax", "_f_ymax", "_f_types", "_f_key", "_f_part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = _filesystem(staging)
+        fs, root = filesystem(staging)
         fs.create_dir(root, recursive=True)
         state = {"key": None, "writer": None, "buffer": [], "buffered": 0, "path": None, "meta": None,
                  "rows": 0, "columns": None}
@@ -103,6 +123,7 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                 return
             flush(final=True)
             state["writer"].close()
+            state["meta"]["groups"] = group_ranges(state["footers"][0])
             out_rows.append(state["meta"])
             state["writer"] = None
 
@@ -138,14 +159,15 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                     schema = schema.with_metadata(meta)
                     name = f"{uuid.uuid4().hex}.parquet"
                     path = f"{root.rstrip('/')}/{name}"
-                    state["writer"] = pq.ParquetWriter(
-                        path, schema, filesystem=fs, compression="zstd", write_statistics=True)
+                    state["footers"] = []
+                    state["writer"] = pq.ParquetWriter(path, schema, filesystem=fs, compression="zstd",
+                                                       write_statistics=True, metadata_collector=state["footers"])
                     parts = {c: str(first[c]) for c in part_cols}
                     rel = "/".join(f"{c}={parts[c]}" for c in part_cols)
-                    fname = f"part-{int(first['_f_part']):05d}.parquet"
+                    fname = f"part-{int(first['_f_part']):05d}-{run_id}.parquet"
                     state["meta"] = {
                         "staged": f"{staging.rstrip('/')}/{name}",
-                        "relpath": f"{rel}/{fname}" if rel else fname,
+                        "part": rel, "file": f"{rel}/{fname}" if rel else fname,
                         "rows": int(first["_f_rows"]),
                         "xmin": first["_f_xmin"], "ymin": first["_f_ymin"],
                         "xmax": first["_f_xmax"], "ymax": first["_f_ymax"],
@@ -159,11 +181,13 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                 start = end
         close()
         if out_rows:
+            ranges = pa.struct([("rows", pa.int64()), ("first", pa.timestamp("us", "UTC")), ("last", pa.timestamp("us", "UTC")),
+                                *((e, pa.float64()) for e in EDGES)])
             yield pa.RecordBatch.from_pylist(out_rows, schema=pa.schema([
-                ("staged", pa.string()), ("relpath", pa.string()), ("rows", pa.int64()),
+                ("staged", pa.string()), ("part", pa.string()), ("file", pa.string()), ("rows", pa.int64()),
                 ("xmin", pa.float64()), ("ymin", pa.float64()), ("xmax", pa.float64()), ("ymax", pa.float64()),
                 ("geometry_types", pa.list_(pa.string())),
-                ("parts", pa.map_(pa.string(), pa.string())),
+                ("parts", pa.map_(pa.string(), pa.string())), ("groups", pa.list_(ranges)),
             ]))
 
     return run
@@ -174,18 +198,18 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
                      max_file_rows: int = 1_000_000, split_key: str = "id",
                      extra_metadata: dict[str, str] | None = None,
                      keep_columns: dict[str, Sequence[str]] | None = None,
-                     keep_by: str | None = None, replace: bool = True) -> list[dict]:
+                     keep_by: str | None = None) -> list[dict]:
     """Write ``df`` (with ``geometry`` WKB, ``bbox`` and ``geometry_type``) as GeoParquet files.
 
-    Returns the manifest: one dict per published file with its path, rows,
-    footer bbox and geometry types. ``part_cols`` become hive-style folders;
+    Returns the manifest: one dict per written file with its path, rows,
+    columns, footer bbox, geometry types and ranges per row group. ``part_cols`` become hive-style folders;
     ``keep_columns`` optionally narrows each file's columns by the value of
     ``keep_by``. Files hold at most ``max_file_rows`` rows and, read by name, continue
-    ``order`` (without one, the order of ``split_key``). With ``replace``, each written partition folder first loses
-    the files it held.
+    ``order`` (without one, the order of ``split_key``). Files that are there already stay.
     """
     spark = df.sparkSession
-    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex[:12]}")
+    run_id = uuid.uuid4().hex[:12]
+    staging = os.path.join(out_dir, f"_staging-{run_id}")
     group = list(part_cols)
     base = df
     if "geometry_type" not in base.columns:
@@ -209,47 +233,23 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     ordered = (withstats.repartition(*[F.col(c) for c in keys_])
                .sortWithinPartitions("_f_key", *order))
     fn = _writer_fn(staging, group, ["geometry_type"], row_group_rows, extra_metadata or {},
-                    {k: set(v) for k, v in keep_columns.items()} if keep_columns else None, keep_by)
+                    {k: set(v) for k, v in keep_columns.items()} if keep_columns else None, keep_by, run_id)
     manifest = [r.asDict(recursive=True) for r in ordered.mapInArrow(fn, MANIFEST_SCHEMA).collect()]
-    _publish(manifest, out_dir, staging, replace)
-    for m in manifest:
-        m["path"] = f"{out_dir.rstrip('/')}/{m['relpath']}"
-    return manifest
-
-
-def _publish(manifest: list[dict], out_dir: str, staging: str, replace: bool) -> None:
-    """Move manifest files from staging to their final names; drop the staging folder."""
-    fs, root = _filesystem(out_dir)
-    _, stage_root = _filesystem(staging)
-    folders = sorted({os.path.dirname(m["relpath"]) for m in manifest})
-    if replace:
-        for folder in folders:
-            target = f"{root.rstrip('/')}/{folder}" if folder else root
-            info = fs.get_file_info(pafs.FileSelector(target, allow_not_found=True))
-            for f in info:
-                if f.type == pafs.FileType.File and f.base_name.startswith("part-") and f.base_name.endswith(".parquet"):
-                    fs.delete_file(f.path)
-    for m in manifest:
-        src = m["staged"] if "://" not in m["staged"] else m["staged"]
-        _, src_path = _filesystem(src)
-        dst = f"{root.rstrip('/')}/{m['relpath']}"
-        fs.create_dir(os.path.dirname(dst), recursive=True)
-        fs.move(src_path, dst)
-    stage_info = fs.get_file_info(stage_root)
-    if stage_info.type == pafs.FileType.Directory:
-        fs.delete_dir(stage_root)
+    _move(manifest, out_dir, staging)
 
+    columns = StructType([f for f in df.schema if f.name not in (*part_cols, "geometry_type")]).json()
+    return [m | {"path": f"{out_dir.rstrip('/')}/{m['file']}", "columns": columns} for m in manifest]
 
-def remove_partitions(out_dir: str, relfolders: Sequence[str]) -> list[str]:
-    """Remove whole partition folders of a table this package writes (emptied partitions)."""
-    fs, root = _filesystem(out_dir)
-    removed = []
-    for rel in relfolders:
-        target = f"{root.rstrip('/')}/{rel}"
-        if fs.get_file_info(target).type == pafs.FileType.Directory:
-            fs.delete_dir(target)
-            removed.append(rel)
-    return removed
+
+def _move(manifest: list[dict], out_dir: str, staging: str) -> None:
+    """Move the manifest's files to their places; drop the staging folder, which this run made."""
+    fs, stage_root = filesystem(staging)
+    for m in manifest:
+        _, target = filesystem(f"{out_dir}/{m['file']}")
+        fs.create_dir(os.path.dirname(target), recursive=True)
+        fs.move(filesystem(m.pop("staged"))[1], target)
+    if fs.get_file_info(stage_root).type == pafs.FileType.Directory:
+        fs.delete_dir(stage_root)
 
 
 def read_geo_footer(path: str) -> dict:
@@ -258,7 +258,7 @@ def read_geo_footer(path: str) -> dict:
            "encoding": None, "geometry_types": None, "xmin": None, "ymin": None, "xmax": None, "ymax": None,
            "rows": None}
     try:
-        fs, p = _filesystem(path)
+        fs, p = filesystem(path)
         with fs.open_input_file(p) as f:
             meta = pq.ParquetFile(f).metadata
         out["readable"] = True

@@ -1,7 +1,8 @@
 """The raw product store: day partitions, their manifest and read-back checks.
 
 Layout: ``<store>/mission=<m>/platform=<p>/day=<d>/part-NNNNN.parquet``
-(GeoParquet, one or more files per day) and ``<store>/_manifest/`` (Parquet,
+(GeoParquet, one or more files per day), a log that says which of these files
+count (see :mod:`scenecat.sinks.file_log`) and ``<store>/_manifest/`` (Parquet,
 one row per built day). Each day's files hold the day's source key and
 generation as columns, so a reader always knows which catalogue file a day
 was built from.
@@ -16,9 +17,11 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import keys
 from ..plans.build import mission_layout
-from ..session import new_work_dir
-from .geoparquet import _filesystem, read_geo_footer, remove_partitions, write_geoparquet
+from ..session import filesystem, new_work_dir
+from . import file_log
+from .geoparquet import read_geo_footer, write_geoparquet
 
 DAY_PARTS = ("mission", "platform", "day")
 MANIFEST = "_manifest"
@@ -46,20 +49,19 @@ def canonical_order() -> list:
             F.col("id").asc()]
 
 
-def write_days(wide: DataFrame, store_dir: str, types: dict) -> list[dict]:
-    """Replace the day partitions present in ``wide`` with its rows."""
-    return write_geoparquet(wide, store_dir, part_cols=DAY_PARTS, order=canonical_order(),
-                            keep_columns=mission_layout(types), keep_by="mission")
-
-
-def remove_days(store_dir: str, days: list[tuple[str, str, str]]) -> list[str]:
-    """Remove the partitions of days that became empty: (mission, platform, day) triples."""
-    return remove_partitions(store_dir, [f"mission={m}/platform={p}/day={d}" for m, p, d in days])
+def write_days(wide: DataFrame, store_dir: str, types: dict, emptied: DataFrame | None = None) -> list[dict]:
+    """Replace the days present in ``wide`` with its rows, and leave ``emptied`` days (platform, day) without any, at once."""
+    manifest = write_geoparquet(wide, store_dir, part_cols=DAY_PARTS, order=canonical_order(),
+                                keep_columns=mission_layout(types), keep_by="mission")
+    gone = [] if emptied is None else emptied.select(keys.mission_of("platform").alias("mission"), "platform", "day").collect()
+    if manifest or gone:
+        file_log.commit(wide.sparkSession, store_dir, manifest, ["/".join(f"{c}={r[c]}" for c in DAY_PARTS) for r in gone])
+    return manifest
 
 
 def list_files(spark: SparkSession, root: str, suffix: str = ".parquet") -> DataFrame:
     """Paths of the data files below ``root`` (listing only; file contents are not read)."""
-    fs, local = _filesystem(root)
+    fs, local = filesystem(root)
     if fs.get_file_info(local).type != pafs.FileType.Directory:
         return spark.createDataFrame([], "path string")
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -67,22 +69,23 @@ def list_files(spark: SparkSession, root: str, suffix: str = ".parquet") -> Data
     return df.filter(~F.col("path").contains("/_"))
 
 
+def live_files(spark: SparkSession, table: str) -> DataFrame:
+    """Paths of the files that make up a stored table now."""
+    return file_log.files(spark, table).select(F.concat(F.lit(f"{table}/"), "file").alias("path"))
+
+
 def footers(files: DataFrame) -> DataFrame:
     """One row per file with its footer fields (see :func:`read_geo_footer`); files are spread over tasks."""
     def read(batches):
         for pdf in batches:
-            yield pd.DataFrame([read_geo_footer(_local(p)) for p in pdf["path"]])
+            yield pd.DataFrame([read_geo_footer(p) for p in pdf["path"]])
     return files.repartition(max(1, files.sparkSession.sparkContext.defaultParallelism)).mapInPandas(
         read, FOOTER_SCHEMA)
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def audit(spark: SparkSession, store_dir: str, expected: DataFrame) -> DataFrame:
     """Compare expected rows per (platform, day) with the row counts and footers read back."""
-    f = footers(list_files(spark, store_dir))
+    f = footers(live_files(spark, store_dir))
     f = (f.withColumn("platform", F.regexp_extract("path", r"/platform=([^/]+)/", 1))
          .withColumn("day", F.regexp_extract("path", r"/day=([^/]+)/", 1)))
     found = f.groupBy("platform", "day").agg(
@@ -108,13 +111,16 @@ def record_manifest(spark: SparkSession, status: DataFrame, store_dir: str, batc
 def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The store's manifest, or None when nothing was built yet."""
     path = os.path.join(store_dir, MANIFEST)
-    fs, local = _filesystem(path)
+    fs, local = filesystem(path)
     if fs.get_file_info(local).type != pafs.FileType.Directory:
         return None
     return spark.read.option("basePath", path).parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All stored raw rows, columns matched by name across missions."""
-    return (spark.read.option("mergeSchema", "true").option("basePath", store_dir)
-            .parquet(store_dir))
+def read_days(spark: SparkSession, store_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """Stored raw rows of some days (platform, day) or of all, columns matched by name across missions."""
+    chosen = file_log.files(spark, store_dir)
+    if days is not None:
+        day = chosen.select("*", F.col("parts")["platform"].alias("platform"), F.col("parts")["day"].alias("day"))
+        chosen = day.join(days.select("platform", "day").distinct(), ["platform", "day"], "left_semi")
+    return file_log.read(store_dir, chosen)

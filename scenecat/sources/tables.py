@@ -26,6 +26,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and time of change of each file of an input table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    out = []
+    while found.hasNext():
+        f = found.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the daily catalogue files: source_key, line_no and 11 text columns."""
     return read_table(spark, tables_dir, "catalog_rows")

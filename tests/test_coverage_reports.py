@@ -41,10 +41,6 @@ def test_density_and_clearest(spark):
     assert {(r.product_id, r.cloud_cover, r.candidates) for r in best} == {("c", 5.0, 4)}
 
 
-def test_search_reads_only_months_near_the_window():
-    assert coverage.file_months("2024-01-15", "2024-02-01") == ["2023-12", "2024-01", "2024-02", "2024-03"]
-
-
 def test_newest_processing(spark):
     t = datetime(2024, 5, 1)
     rows = [("p3", "i", "02", t, "s2a", "L2A", t, None), ("p1", "i", "02", t, "s2a", "L2A", t, None), ("p2", "i", "03", None, "s2a", "L2A", t, None),
