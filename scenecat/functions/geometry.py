@@ -156,6 +156,12 @@ def type_rank(type_name) -> Column:
     return out
 
 
+def wkb_type(wkb) -> Column:
+    """Geometry type name of a little-endian WKB value."""
+    code = F.conv(F.hex(F.substring(_col(wkb), 2, 1)), 16, 10).cast("int")
+    return F.get(F.array(*map(F.lit, rules.GEOMETRY_TYPES)), code - 1)
+
+
 def types_in_id_order(types) -> Column:
     """Distinct geometry type names in WKB type-id order."""
     ranked = F.transform(F.array_distinct(_col(types)), lambda t: F.struct(type_rank(t).alias("r"), t.alias("t")))

@@ -49,10 +49,13 @@ def canonical_order() -> list:
             F.col("id").asc()]
 
 
-def write_days(wide: DataFrame, store_dir: str, types: dict, emptied: DataFrame | None = None) -> list[dict]:
-    """Replace the days present in ``wide`` with its rows, and leave ``emptied`` days (platform, day) without any, at once."""
+def write_days(wide: DataFrame, store_dir: str, types: dict | None = None, emptied: DataFrame | None = None) -> list[dict]:
+    """Replace the days present in ``wide`` with its rows, and leave ``emptied`` days (platform, day) without any, at once.
+
+    With ``types``, a mission's files have the columns of its own attributes only.
+    """
     manifest = write_geoparquet(wide, store_dir, part_cols=DAY_PARTS, order=canonical_order(),
-                                keep_columns=mission_layout(types), keep_by="mission")
+                                keep_columns=mission_layout(types) if types else None, keep_by="mission")
     gone = [] if emptied is None else emptied.select(keys.mission_of("platform").alias("mission"), "platform", "day").collect()
     if manifest or gone:
         file_log.commit(wide.sparkSession, store_dir, manifest, ["/".join(f"{c}={r[c]}" for c in DAY_PARTS) for r in gone])
