@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from . import rules
+from .values import once
 
 COORDS = "array<array<array<array<double>>>>"
 _DEPTH_SCHEMA = {
@@ -87,18 +88,20 @@ def _shape(type_name: Column, coords: Column) -> Column:
 def from_geojson(text) -> Column:
     """Shape of a GeoJSON geometry text; null when it does not parse."""
     head = F.from_json(_col(text), "struct<type:string,coordinates:string>")
-    t = head["type"]
-    raw = head["coordinates"]
-    coords = F.lit(None).cast(COORDS)
-    for name, depth in _GEOJSON_DEPTH.items():
-        parsed = F.from_json(raw, _DEPTH_SCHEMA[depth])
-        if depth == 1:
-            lifted = F.when(F.size(parsed) == 0, F.array().cast(COORDS)).otherwise(_lift(parsed, 1))
-        else:
-            lifted = _lift(parsed, depth)
-        coords = F.when(t == name, lifted).otherwise(coords)
-    ok = coords.isNotNull() & _well_formed(coords) & _rings_ok(t, coords, 3, False)
-    return F.when(ok, _shape(t, coords))
+
+    def shape_of(read: Column) -> Column:
+        t, cases = read["type"], []
+        for name, depth in _GEOJSON_DEPTH.items():
+            parsed = F.from_json(read["coordinates"], _DEPTH_SCHEMA[depth])
+            if depth == 1:
+                lifted = F.when(F.size(parsed) == 0, F.array().cast(COORDS)).otherwise(_lift(parsed, 1))
+            else:
+                lifted = _lift(parsed, depth)
+            cases.append(F.when(t == name, lifted))
+        return once(F.coalesce(*cases), lambda c: F.when(
+            c.isNotNull() & _well_formed(c) & _rings_ok(t, c, 3, False), _shape(t, c)))
+
+    return once(head, shape_of)
 
 
 def from_wkt(text) -> Column:
@@ -108,20 +111,24 @@ def from_wkt(text) -> Column:
     empty = w.rlike(r"(?i)^[A-Za-z]+\s*(?:Z|M|ZM)?\s*EMPTY$")
     body = F.regexp_extract(w, r"(?i)^[A-Za-z]+\s*(?:ZM|Z|M)?\s*(\(.*\))$", 1)
     js = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})(?:\s+{_NUM})*", "[$1,$2]")
-    js = F.regexp_replace(F.regexp_replace(F.regexp_replace(js, r"\(", "["), r"\)", "]"), r"\s+", "")
-    type_name = F.lit(None).cast("string")
-    coords = F.lit(None).cast(COORDS)
-    for kw, (name, depth) in _WKT_TYPES.items():
-        parsed = F.from_json(js, _DEPTH_SCHEMA[depth])
-        if kw == "POINT":
-            lifted = F.when(F.size(parsed) == 1, _lift(parsed, 2))
-        else:
-            lifted = _lift(parsed, depth)
-        type_name = F.when(keyword == kw, F.lit(name)).otherwise(type_name)
-        coords = F.when(keyword == kw, F.when(empty, F.array().cast(COORDS)).otherwise(lifted)).otherwise(coords)
-    ok = (type_name.isNotNull() & coords.isNotNull() & (empty | (body != ""))
-          & _well_formed(coords) & _rings_ok(type_name, coords, 4, True))
-    return F.when(ok, _shape(type_name, coords))
+    js = F.regexp_replace(F.translate(js, "()", "[]"), r"\s+", "")
+
+    def shape_of(read: Column) -> Column:
+        types, cases = [], []
+        for kw, (name, depth) in _WKT_TYPES.items():
+            parsed = F.from_json(read["js"], _DEPTH_SCHEMA[depth])
+            if kw == "POINT":
+                lifted = F.when(F.size(parsed) == 1, _lift(parsed, 2))
+            else:
+                lifted = _lift(parsed, depth)
+            types.append(F.when(read["keyword"] == kw, F.lit(name)))
+            cases.append(F.when(read["keyword"] == kw, F.when(read["empty"], F.array().cast(COORDS)).otherwise(lifted)))
+        given = read["empty"] | (read["js"] != "")
+        return once(F.struct(F.coalesce(*types).alias("type"), F.coalesce(*cases).alias("coords")), lambda s: F.when(
+            s["type"].isNotNull() & s["coords"].isNotNull() & given & _well_formed(s["coords"])
+            & _rings_ok(s["type"], s["coords"], 4, True), s))
+
+    return once(F.struct(keyword.alias("keyword"), empty.alias("empty"), js.alias("js")), shape_of)
 
 
 def strip_wkt_wrapper(text) -> Column:

@@ -20,6 +20,8 @@ ISO_SHAPE = (
     r"(?:.(\d{2}(?::\d{2}(?::\d{2})?)?|\d{6})(?:(?<=:\d{2}:\d{2}|\d{6})\.(\d+))?)?"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
+# The usual spelling, which a plain cast reads the same way; only other texts need the steps below.
+USUAL_SHAPE = r"^[12]\d{3}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?Z?$"
 CANONICAL_MS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 ISO_MICROS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
@@ -41,6 +43,11 @@ def is_blank(value) -> Column:
 
 def parse_iso(value) -> Column:
     """UTC timestamp of an ISO-8601 text, null when blank or unparseable."""
+    v = _col(value)
+    return F.when(v.rlike(USUAL_SHAPE), v.try_cast("timestamp")).otherwise(_parse_any(v))
+
+
+def _parse_any(value) -> Column:
     s = trimmed(value)
     ok = s.rlike(ISO_SHAPE)
     date = F.regexp_replace(F.regexp_extract(s, ISO_SHAPE, 1), "-", "")
@@ -63,7 +70,7 @@ def parse_iso(value) -> Column:
 
 def is_bad_time(value) -> Column:
     """True when a value is present (not blank) but does not parse."""
-    return ~is_blank(value) & parse_iso(value).isNull()
+    return parse_iso(value).isNull() & ~is_blank(value)
 
 
 def canonical_text(value) -> Column:

@@ -9,6 +9,8 @@ value (``string``, ``number``, ``boolean``, ``null``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once per row, however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
 def value_kind(raw_element) -> Column:
     """JSON kind of the ``Value`` field of one compact attribute object."""
     first = F.regexp_extract(_col(raw_element), _KIND_PATTERN, 1)

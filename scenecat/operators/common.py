@@ -32,7 +32,11 @@ def global_seq(df: DataFrame, order: list[Column], name: str = "seq") -> DataFra
     for the result to be deterministic.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "ordered") + "/rows"
+    folder = new_work_dir(spark, "ordered")
+    path = f"{folder}/rows"
+    # the sort first samples its input, which would otherwise be computed twice
+    df.write.parquet(f"{folder}/given")
+    df = spark.read.schema(df.schema).parquet(f"{folder}/given")
     (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
      .withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path))
     stored = spark.read.parquet(path)

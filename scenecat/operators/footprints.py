@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as geo
 from ..functions import keys
+from ..functions.values import once
 from .products import build_inputs, raw_rows
 
 
@@ -24,12 +25,11 @@ def with_shape(raw: DataFrame) -> DataFrame:
     wk = F.when(found & F.col("wkt").isNotNull() & (F.col("wkt") != ""),
                 geo.from_wkt(geo.strip_wkt_wrapper("wkt")))
     bb = F.when(F.col("Bbox").isNotNull() & (F.trim("Bbox") != ""), geo.from_wkt("Bbox"))
-    staged = raw.withColumn("_gj", gj).withColumn("_wk", wk).withColumn("_bb", bb)
-    source = (F.when(F.col("_gj").isNotNull(), "geojson").when(F.col("_wk").isNotNull(), "wkt")
-              .when(F.col("_bb").isNotNull(), "bbox"))
-    return (staged.withColumn("shape", F.coalesce("_gj", "_wk", "_bb"))
-            .withColumn("footprint_source", source)
-            .drop("_gj", "_wk", "_bb"))
+    # texts after the first that parses aren't looked at
+    tried = [once(shape, lambda s, name=name: F.when(s.isNotNull(), F.struct(s.alias("shape"), F.lit(name).alias("source"))))
+             for name, shape in (("geojson", gj), ("wkt", wk), ("bbox", bb))]
+    return (raw.withColumn("_chosen", F.coalesce(*tried))
+            .withColumns({"shape": F.col("_chosen.shape"), "footprint_source": F.col("_chosen.source")}).drop("_chosen"))
 
 
 def with_geometry(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ planner (sort-merge or, when AQE measures a small side, broadcast).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,17 @@ def raw_columns(joined: DataFrame) -> DataFrame:
     def both(matched, unmatched):
         return F.when(found, matched).otherwise(unmatched)
 
-    p = timestamps.parse_iso
+    # each time is parsed once, for its column and for the check of bad times
+    line_times = ("IngestionDate", "ContentDate_Start", "ContentDate_End", "ModificationDate")
+    record_times = ("r_start", "r_end", "r_origin", "r_publication", "r_modification", "r_eviction")
+    joined = joined.withColumns({f"_{c}": timestamps.parse_iso(c) for c in line_times + record_times})
+
+    def p(name: str) -> F.Column:
+        return F.col(f"_{name}")
+
+    def any_bad(names: tuple[str, ...]) -> F.Column:
+        return reduce(F.Column.__or__, (p(c).isNull() & ~timestamps.is_blank(c) for c in names))
+
     cols = {
         "id": F.col("Id"),
         "name": both(F.col("r_name"), F.col("Name")),
@@ -88,18 +100,12 @@ def raw_columns(joined: DataFrame) -> DataFrame:
         "assets_json": both(F.col("r_assets"), F.lit(None).cast("string")),
         "locations_json": both(F.col("r_locations"), F.lit(None).cast("string")),
     }
-    bad_unmatched = F.lit(False)
-    for c in ("IngestionDate", "ContentDate_Start", "ContentDate_End", "ModificationDate"):
-        bad_unmatched = bad_unmatched | timestamps.is_bad_time(c)
-    bad_matched = timestamps.is_bad_time("IngestionDate")
-    for c in ("r_start", "r_end", "r_origin", "r_publication", "r_modification", "r_eviction"):
-        bad_matched = bad_matched | timestamps.is_bad_time(c)
     return joined.select(
         "source_key", "platform", "day", "generation", "mission", "line_no",
         *[v.alias(k) for k, v in cols.items()],
         "Bbox", F.col("r_geojson").alias("geojson"), F.col("r_wkt").alias("wkt"),
         F.col("r_page_id").alias("page_id"),
-        both(bad_matched, bad_unmatched).alias("bad_time"),
+        both(any_bad(("IngestionDate", *record_times)), any_bad(line_times)).alias("bad_time"),
     )
 
 

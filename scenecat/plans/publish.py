@@ -86,7 +86,8 @@ def run_publish(spark: SparkSession, tables_dir: str, out_dir: str,
                 months: Sequence[str] | None = None) -> DataFrame:
     """Publish the newest built rows of every platform-day; returns items per output read back."""
     prepare(spark)
-    items = publishable_items(built_rows(spark, tables_dir, drop_prelaunch=True))
+    # items read the raw columns many times over; stored once, they aren't computed anew for each
+    items = publishable_items(store.materialise(spark, built_rows(spark, tables_dir, drop_prelaunch=True), "raw-rows"))
     manifest = write_items(items, out_dir, months)
     expected = {}
     for m in manifest:
