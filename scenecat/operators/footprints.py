@@ -26,9 +26,11 @@ def with_shape(raw: DataFrame) -> DataFrame:
                 geo.from_wkt(geo.strip_wkt_wrapper("wkt")))
     bb = F.when(F.col("Bbox").isNotNull() & (F.trim("Bbox") != ""), geo.from_wkt("Bbox"))
     # texts after the first that parses aren't looked at
-    tried = [once(shape, lambda s, name=name: F.when(s.isNotNull(), F.struct(s.alias("shape"), F.lit(name).alias("source"))))
-             for name, shape in (("geojson", gj), ("wkt", wk), ("bbox", bb))]
-    return (raw.withColumn("_chosen", F.coalesce(*tried))
+    def told(source: str):
+        return lambda s: F.when(s.isNotNull(), F.struct(s.alias("shape"), F.lit(source).alias("source")))
+
+    chosen = F.coalesce(once(gj, told("geojson")), once(wk, told("wkt")), once(bb, told("bbox")))
+    return (raw.withColumn("_chosen", chosen)
             .withColumns({"shape": F.col("_chosen.shape"), "footprint_source": F.col("_chosen.source")}).drop("_chosen"))
 
 

@@ -79,9 +79,9 @@ def publish_months(spark: SparkSession, archive: str, scope: DataFrame) -> None:
     part = lambda name: F.col("parts")[name].alias(name)
     chosen = days.select("*", part("mission"), month_of(F.col("parts")["day"]).alias("month")).join(scope, ["mission", "month"], "left_semi")
     before = file_log.files(spark, f"{archive}/months").select("part", part("mission"), part("month")).join(scope, ["mission", "month"], "left_semi")
-    raw = file_log.read(f"{archive}/days", chosen)
-    replace_items(publishable_items(raw.withColumn("geometry_type", geometry.wkb_type("geometry"))), f"{archive}/months",
-                  [r.part for r in before.select("part").distinct().collect()])
+    raw, parts = file_log.read(f"{archive}/days", chosen), [r.part for r in before.select("part").distinct().collect()]
+    if raw.columns:  # else no day was ever stored
+        replace_items(publishable_items(raw.withColumn("geometry_type", geometry.wkb_type("geometry"))), f"{archive}/months", parts)
 
 
 def save_snapshot(spark: SparkSession, archive: str, state: DataFrame, newest: DataFrame, years: DataFrame) -> None:
@@ -132,6 +132,7 @@ def update(spark: SparkSession, archive: str, rows: DataFrame, listing: DataFram
         scope = store.materialise(spark, changed.join(failed, DAY, "left_anti").select(keys.mission_of("platform").alias("mission"), month_of().alias("month")).distinct(), "months")
         if not scope.isEmpty():
             publish_months(spark, archive, scope)
+        if file_log.entries(f"{archive}/months"):
             write_index(spark, archive)
         years = lambda df: df.select("platform", F.substring("day", 1, 4).alias("year")).distinct()
         save_snapshot(spark, archive, state, newest, years(changed) if first_load else years(changed).join(years(failed), YEAR, "left_anti"))

@@ -29,7 +29,7 @@ LOG = "_log"
 GROUPS = "array<struct<rows:bigint,first:timestamp,last:timestamp,xmin:double,ymin:double,xmax:double,ymax:double>>"
 ENTRY = ("part string, file string, rows bigint, xmin double, ymin double, xmax double, ymax double, "
          f"geometry_types array<string>, parts map<string,string>, columns string, groups {GROUPS}")
-NAMES = tuple(StructType.fromDDL(ENTRY).names)
+NAMES = ("part", "file", "rows", "xmin", "ymin", "xmax", "ymax", "geometry_types", "parts", "columns", "groups")
 
 
 def entries(table: str) -> dict[int, bool]:
@@ -78,17 +78,18 @@ def read(table: str, chosen: DataFrame) -> DataFrame:
     """Rows of some of the table's ``files``, columns matched by name and absent ones null.
 
     Columns that files hold as different types become text. Without a chosen file the result is
-    empty, with the columns of the table's other files.
+    empty, with the columns of the table's other or earlier files; it has none if there never was one.
     """
     spark, paths = chosen.sparkSession, {}
     for f in chosen.select("columns", "file").collect():
         paths.setdefault(f.columns, []).append(f"{table}/{f.file}")
-    known = paths or [r.columns for r in files(spark, table).select("columns").distinct().collect()]
-    schemas = [StructType.fromJson(json.loads(c)) for c in known]
-    types = {(f.name, f.dataType.simpleString()): f for s in schemas for f in s}
     if not paths:
-        parts = files(spark, table).select(F.explode(F.map_keys("parts"))).distinct().collect() if schemas else []
-        return spark.createDataFrame([], StructType([*{n: f for (n, _), f in types.items()}.values(), *(StructField(r[0], StringType()) for r in parts)]))
+        complete = sorted((n for n, done in entries(table).items() if done), reverse=True)
+        last = next(filter(None, (files(spark, table, n).select("columns", "parts").first() for n in complete)), None)
+        fields = [*StructType.fromJson(json.loads(last.columns)), *(StructField(p, StringType()) for p in last.parts)] if last else []
+        return spark.createDataFrame([], StructType(fields))
+    schemas = [StructType.fromJson(json.loads(c)) for c in paths]
+    types = {(f.name, f.dataType.simpleString()): f for s in schemas for f in s}
     load = lambda schema, own: spark.read.schema(schema).option("basePath", table).parquet(*own)
     if len(types) == len({name for name, _ in types}):
         return load(StructType(list(types.values())), [p for own in paths.values() for p in own])

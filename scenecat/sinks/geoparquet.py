@@ -45,9 +45,10 @@ from ..session import filesystem
 MANIFEST_SCHEMA = (
     "staged string, part string, file string, rows bigint, xmin double, ymin double, xmax double, ymax double, "
     "geometry_types array<string>, parts map<string,string>, groups array<struct<rows:bigint,first:timestamp,"
-    "last:timestamp,xmin:double,ymin:double,xmax:double,ymax:double>>"
+    "last:timestamp,xmin:double,ymin:double,xmax:double,ymax:double>>, levels array<struct<level:int,rows:bigint>>"
 )
 # Columns whose range is kept per row group: a time, and the edges of the bounding box.
+LEVEL_ENDS = "level_ends"
 TIMES = ("datetime", "content_start")
 EDGES = {"xmin": "min", "ymin": "min", "xmax": "max", "ymax": "max"}
 
@@ -101,14 +102,14 @@ def group_ranges(meta: pq.FileMetaData) -> list[dict]:
 
 def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                row_group_rows: int, extra_metadata: dict[str, str], keep_columns: dict | None,
-               keep_by: str | None, run_id: str):
+               keep_by: str | None, run_id: str, level: str | None):
     """The function ``mapInArrow`` runs: write each file's rows, yield manifest rows."""
     stat_cols = ("_f_rows", "_f_xmin", "_f_ymin", "_f_xmax", "_f_ymax", "_f_types", "_f_key", "_f_part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = filesystem(staging)
         fs.create_dir(root, recursive=True)
-        state = {"key": None, "writer": None, "buffer": [], "buffered": 0, "path": None, "meta": None,
+        state = {"key": None, "file_key": None, "writer": None, "buffer": [], "buffered": 0, "path": None, "meta": None,
                  "rows": 0, "columns": None}
         out_rows: list[dict] = []
 
@@ -122,6 +123,10 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
             if state["writer"] is None:
                 return
             flush(final=True)
+            if level:
+                state["writer"].add_key_value_metadata({LEVEL_ENDS: json.dumps(state["ends"])})
+                rows = [0, *state["ends"].values()]
+                state["meta"]["levels"] = [{"level": int(k), "rows": b - a} for k, a, b in zip(state["ends"], rows, rows[1:])]
             state["writer"].close()
             state["meta"]["groups"] = group_ranges(state["footers"][0])
             out_rows.append(state["meta"])
@@ -130,7 +135,9 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys = batch.column(batch.schema.get_field_index("_f_key")).to_pylist()
+            keys = batch.column("_f_key").to_pylist()
+            if level:
+                keys = list(zip(keys, batch.column(level).to_pylist()))
             start = 0
             while start < batch.num_rows:
                 key = keys[start]
@@ -138,7 +145,10 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                 while end < batch.num_rows and keys[end] == key:
                     end += 1
                 piece = batch.slice(start, end - start)
-                if key != state["key"]:
+                if level and state["writer"] is not None and key != state["key"]:
+                    flush(final=True)  # a row group never goes on into the next level
+                file_key = key[0] if level else key
+                if file_key != state["file_key"]:
                     close()
                     first = piece.slice(0, 1).to_pylist()[0]
                     types = list(first["_f_types"] or [])
@@ -173,7 +183,11 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                         "xmax": first["_f_xmax"], "ymax": first["_f_ymax"],
                         "geometry_types": types, "parts": list(parts.items()),
                     }
-                    state["key"] = key
+                    state["file_key"], state["ends"], state["rows"] = file_key, {}, 0
+                state["key"] = key
+                state["rows"] += piece.num_rows
+                if level:
+                    state["ends"][str(key[1])] = state["rows"]
                 state["buffer"].append(
                     pa.Table.from_batches([piece.select(state["columns"])]).cast(state["writer"].schema))
                 state["buffered"] += piece.num_rows
@@ -188,6 +202,7 @@ def _writer_fn(staging: str, part_cols: Sequence[str], drop_cols: Sequence[str],
                 ("xmin", pa.float64()), ("ymin", pa.float64()), ("xmax", pa.float64()), ("ymax", pa.float64()),
                 ("geometry_types", pa.list_(pa.string())),
                 ("parts", pa.map_(pa.string(), pa.string())), ("groups", pa.list_(ranges)),
+                ("levels", pa.list_(pa.struct([("level", pa.int32()), ("rows", pa.int64())]))),
             ]))
 
     return run
@@ -198,7 +213,7 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
                      max_file_rows: int = 1_000_000, split_key: str = "id",
                      extra_metadata: dict[str, str] | None = None,
                      keep_columns: dict[str, Sequence[str]] | None = None,
-                     keep_by: str | None = None) -> list[dict]:
+                     keep_by: str | None = None, level: str | None = None) -> list[dict]:
     """Write ``df`` (with ``geometry`` WKB, ``bbox`` and ``geometry_type``) as GeoParquet files.
 
     Returns the manifest: one dict per written file with its path, rows,
@@ -206,6 +221,9 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     ``keep_columns`` optionally narrows each file's columns by the value of
     ``keep_by``. Files hold at most ``max_file_rows`` rows and, read by name, continue
     ``order`` (without one, the order of ``split_key``). Files that are there already stay.
+
+    ``level`` names a column (int, first in ``order``) that isn't written: a row group ends where it
+    changes, and each file's footer has a JSON object ``level_ends`` of the row at which each value ends.
     """
     spark = df.sparkSession
     run_id = uuid.uuid4().hex[:12]
@@ -232,12 +250,13 @@ def write_geoparquet(df: DataFrame, out_dir: str, part_cols: Sequence[str] = (),
     withstats = withstats.withColumn("_f_key", file_key)
     ordered = (withstats.repartition(*[F.col(c) for c in keys_])
                .sortWithinPartitions("_f_key", *order))
-    fn = _writer_fn(staging, group, ["geometry_type"], row_group_rows, extra_metadata or {},
-                    {k: set(v) for k, v in keep_columns.items()} if keep_columns else None, keep_by, run_id)
+    fn = _writer_fn(staging, group, ["geometry_type", *([level] if level else [])], row_group_rows, extra_metadata or {},
+                    {k: set(v) for k, v in keep_columns.items()} if keep_columns else None, keep_by, run_id, level)
     manifest = [r.asDict(recursive=True) for r in ordered.mapInArrow(fn, MANIFEST_SCHEMA).collect()]
     _move(manifest, out_dir, staging)
 
-    columns = StructType([f for f in df.schema if f.name not in (*part_cols, "geometry_type")]).json()
+    written = set().union(*keep_columns.values()) if keep_columns else set(df.columns)
+    columns = StructType([f for f in df.schema if f.name in written.difference(part_cols, ["geometry_type", level])]).json()
     return [m | {"path": f"{out_dir.rstrip('/')}/{m['file']}", "columns": columns} for m in manifest]
 
 
