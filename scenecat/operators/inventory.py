@@ -115,31 +115,24 @@ def files_table(objects: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFra
                     F.col("size").alias("bytes"), "etag", F.col("last_modified_ts").alias("last_modified"))
 
 
-def register_views(spark: SparkSession, objects: DataFrame, base_url: str = DEFAULT_BASE_URL,
-                   read_files: bool = False) -> DataFrame:
-    """Register ``datasets``, ``files`` and one view per dataset; return the files table.
+def register_views(spark: SparkSession, objects: DataFrame, items: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Register ``datasets``, ``files`` and one view per dataset over its published ``items``; return the files table.
 
-    With ``read_files`` each dataset view reads its files (columns matched by
-    name); otherwise it selects that dataset's rows of ``files``. The dataset
+    A view reads its dataset's files only, and a filter on ``month`` those of that month. The dataset
     names come from a small aggregated listing.
     """
     files = files_table(objects, base_url)
     files.createOrReplaceTempView("files")
-    inventory_of(objects, base_url).createOrReplaceTempView("datasets")
-    names = [r["dataset"] for r in files.select("dataset").distinct().collect()]
-    for name in names:
-        if read_files:
-            urls = [r["url"] for r in files.filter(F.col("dataset") == name).select("url").collect()]
-            view = spark.read.option("mergeSchema", "true").parquet(*urls)
-        else:
-            view = files.filter(F.col("dataset") == name)
-        view.createOrReplaceTempView(f"`{name}`")
+    datasets = inventory_of(objects, base_url)
+    datasets.createOrReplaceTempView("datasets")
+    for d in datasets.select("name", "mission", "collection").collect():
+        items.where((F.col("mission") == d.mission) & (F.col("bucket") == d.collection)).createOrReplaceTempView(f"`{d.name}`")
     return files
 
 
 def register_dataset_views(spark: SparkSession, tables_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """One view per published dataset plus ``datasets`` and ``files``; returns ``files``."""
-    return register_views(spark, tables.read_table(spark, tables_dir, "bucket_objects"), base_url)
+    return register_views(spark, tables.read_table(spark, tables_dir, "bucket_objects"), published_items(spark, tables_dir), base_url)
 
 
 def collection_stats(items: DataFrame) -> DataFrame:

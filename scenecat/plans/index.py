@@ -12,15 +12,13 @@ from ..session import new_work_dir, prepare
 from ..sources import tables
 
 
-def build_index_of(spark: SparkSession, objects: DataFrame, info: DataFrame, items: DataFrame | None,
+def build_index_of(spark: SparkSession, objects: DataFrame, info: DataFrame, items: DataFrame,
                    out_dir: str, base_url: str = inventory.DEFAULT_BASE_URL) -> DataFrame:
     """Write the file lists and collection document, register the views; return the inventory."""
     inventory.export_manifests(inventory.manifest_rows(objects, base_url), out_dir)
-    inventory.register_views(spark, objects, base_url)
-    if items is not None:
-        collections = inventory.describe(inventory.rollup(inventory.collection_stats(items)), info)
-        (collections.coalesce(1).write.mode("overwrite")
-         .json(os.path.join(out_dir, "collections")))
+    inventory.register_views(spark, objects, items, base_url)
+    collections = inventory.describe(inventory.rollup(inventory.collection_stats(items)), info)
+    collections.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "collections"))
     return inventory.inventory_of(objects, base_url)
 
 

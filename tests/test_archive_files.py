@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from scenecat.operators import coverage
+from scenecat.operators import coverage, inventory
 from scenecat.plans import archive, overview, publish
 from scenecat.session import filesystem
 from scenecat.sinks import file_log
@@ -61,6 +61,15 @@ def test_any_checkpoint_folder_will_do(setting, tmp_path):
     assert not os.path.exists(tmp_path / "file:") and filesystem("file:///a/b")[1] == filesystem("file:/a/b")[1] == "/a/b"
 
 
+def test_views_return_the_rows_of_their_dataset(spark):
+    objects = spark.createDataFrame([("sentinel-1-grd.parquet/2024-05.parquet", 5, '"e"', datetime(2024, 6, 1)), ("sentinel-2-l1c.parquet/2024-05.parquet", 5, None, datetime(2024, 6, 1))],
+                                    "Key string, Size long, ETag string, LastModified timestamp")
+    items = spark.createDataFrame([("sentinel-1", "grd", "2024-05", "a"), ("sentinel-1", "slc", "2024-05", "b")], "mission string, bucket string, month string, id string")
+    assert inventory.register_views(spark, objects, items).count() == 2
+    assert [r.id for r in spark.sql("SELECT id FROM sentinel_1_grd WHERE month = '2024-05'").collect()] == ["a"]
+    assert spark.table("sentinel_2_l1c").isEmpty() and spark.table("datasets").count() == 2
+
+
 def test_last_day_of_a_month_counts_once(spark):
     from scenecat.functions.geometry import wkb_of
 
