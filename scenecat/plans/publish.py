@@ -106,16 +106,19 @@ _FOLDERS: dict[tuple, str] = {}
 
 def published_folder(spark: SparkSession, tables_dir: str) -> str:
     """A folder with the published items of the tables, written once per session and state of the tables' files."""
-    prepare(spark)
-    state = tuple(tables.stored_files(spark, tables_dir, name) for name in ("catalog_rows", "odata_pages"))
-    key = (spark.sparkContext.applicationId, state)
+    key = _state(spark, tables_dir)
     if key not in _FOLDERS:
-        folder = new_work_dir(spark, "published")
-        run_publish(spark, tables_dir, folder)
-        _FOLDERS[key] = folder
+        publish(spark, tables_dir)
     return _FOLDERS[key]
 
 
+def _state(spark: SparkSession, tables_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, *(tables.stored_files(spark, tables_dir, name) for name in ("catalog_rows", "odata_pages")))
+
+
 def publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every month of a tables folder into a fresh output folder."""
-    return run_publish(spark, tables_dir, new_work_dir(spark, "published"))
+    """Publish every month of a tables folder into a fresh output folder, which later searches of the session read."""
+    key, folder = _state(spark, tables_dir), new_work_dir(spark, "published")
+    counts = run_publish(spark, tables_dir, folder)
+    _FOLDERS[key] = folder
+    return counts
