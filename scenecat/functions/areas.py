@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructType
 
 from .geometry import read_wkb
 
@@ -45,21 +45,31 @@ def shared_part(shapes: list[list], box: tuple[float, float, float, float]) -> f
     return min(1.0, max(0.0, area / ((box[2] - box[0]) * (box[3] - box[1]))))
 
 
+def edges_of(rings: list) -> np.ndarray:
+    """The edges of a polygon's rings, one (x0, y0, x1, y1) each."""
+    return np.concatenate([np.hstack([r[:-1], r[1:]]) for r in map(np.asarray, rings) if len(r) > 1] or [np.empty((0, 4))])
+
+
+def held(edges: np.ndarray, xs: np.ndarray, y: float) -> np.ndarray:
+    """Which of the points (x, y) for x in ``xs`` are in the polygon with these edges or on one of them."""
+    (x0, y0, x1, y1), x = edges.T, xs[:, None]
+    turn = (x1 - x0) * (y - y0) - (y1 - y0) * (x - x0)  # 0 on the edge's line, else says on which side
+    crosses = ((y0 <= y) != (y1 <= y)) & ((turn > 0) == (y1 > y0))
+    touches = ((turn == 0) & (np.minimum(x0, x1) <= x) & (x <= np.maximum(x0, x1))
+               & (np.minimum(y0, y1) <= y) & (y <= np.maximum(y0, y1)))
+    return (crosses.sum(1) % 2 == 1) | touches.any(1)
+
+
 def centres_in(rings: list) -> set[tuple[int, int]]:
     """South-west corners of the one-degree cells whose centre is in a polygon or on its edge."""
-    edges = np.concatenate([np.hstack([r[:-1], r[1:]]) for r in map(np.asarray, rings) if len(r) > 1] or [np.empty((0, 4))])
+    edges = edges_of(rings)
     if not len(edges):
         return set()
     x0, y0, x1, y1 = edges.T
     lons = np.arange(math.ceil(x0.min() - 0.5), math.floor(x0.max() - 0.5) + 1)
     found = set()
     for lat in range(math.ceil(y0.min() - 0.5), math.floor(y0.max() - 0.5) + 1):
-        x, y = lons[:, None] + 0.5, lat + 0.5
-        turn = (x1 - x0) * (y - y0) - (y1 - y0) * (x - x0)  # 0 on the edge's line, else says on which side
-        crosses = ((y0 <= y) != (y1 <= y)) & ((turn > 0) == (y1 > y0))
-        touches = ((turn == 0) & (np.minimum(x0, x1) <= x) & (x <= np.maximum(x0, x1))
-                   & (np.minimum(y0, y1) <= y) & (y <= np.maximum(y0, y1)))
-        found.update((int(lon), lat) for lon in lons[(crosses.sum(1) % 2 == 1) | touches.any(1)])
+        found.update((int(lon), lat) for lon in lons[held(edges, lons + 0.5, lat + 0.5)])
     return found
 
 
@@ -98,3 +108,9 @@ def whole_cells(geometry: pd.Series, size: pd.Series) -> pd.Series:
 def covered_part(geometry: pd.Series, xmin: pd.Series, ymin: pd.Series, xmax: pd.Series, ymax: pd.Series) -> pd.Series:
     """Part of a box that a footprint covers, from 0 to 1."""
     return pd.Series([shared_part(polygons(g), box) for g, *box in zip(geometry, xmin, ymin, xmax, ymax)], dtype="float64")
+
+
+@pandas_udf(BooleanType())
+def holds_point(geometry: pd.Series, lon: pd.Series, lat: pd.Series) -> pd.Series:
+    """Whether a footprint holds a point, edges included."""
+    return pd.Series([any(held(edges_of(rings), np.array([x]), y)[0] for rings in polygons(g)) for g, x, y in zip(geometry, lon, lat)], dtype=bool)

@@ -85,3 +85,41 @@ def search_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..plans.publish import published_folder
 
     return products_over(spark, published_folder(spark, tables_dir))
+
+
+def nearest_scenes(measured: DataFrame, items: DataFrame, max_delta_hours: float = 24.0, cell: float = 1.0) -> DataFrame:
+    """Each measurement (``lon``, ``lat``, ``time`` and any other columns) with the item sensed nearest in time over its place.
+
+    Among equally near items the earlier wins, then the latest processing, then the smallest id. Measurements
+    without place, time or item keep null ``product_id`` and ``delta_hours``. Footprints are tested once per place,
+    however often it was measured; ``cell`` degrees, best near the size of a scene, is the grid on which places and items meet.
+    """
+    place, reach = ["lon", "lat"], int(max_delta_hours * 3_600_000_000)
+    cell_of = F.struct(F.floor(F.col("lon") / cell).cast("int").alias("cx"), F.floor(F.col("lat") / cell).cast("int").alias("cy"))
+    places = measured.select(*place).dropna().distinct().withColumn("cell", cell_of)
+    scenes = items.where("datetime IS NOT NULL AND bbox IS NOT NULL").select(
+        F.col("`cdse:id`").alias("product_id"), F.unix_micros("datetime").alias("sensed"), F.unix_micros("`processing:datetime`").alias("processed"),
+        "geometry", "bbox", F.explode(grid_cells(cell)).alias("cell"))
+    over = (places.join(scenes, "cell").where("lon BETWEEN bbox.xmin AND bbox.xmax AND lat BETWEEN bbox.ymin AND bbox.ymax")
+            .where(areas.holds_point("geometry", "lon", "lat")))
+    # an item within reach of a measurement lies in the same span of time or in one beside it
+    span = lambda micros: F.floor(micros / F.lit(reach)).cast("bigint")
+    near = over.select(*place, "product_id", "sensed", "processed", F.explode(F.sequence(span(F.col("sensed")) - 1, span(F.col("sensed")) + 1)).alias("span"))
+    asked = measured.select(*place, "time").dropna().distinct().withColumn("span", span(F.unix_micros("time")))
+    away = F.col("sensed") - F.unix_micros("time")
+    first = F.struct(F.abs(away).alias("distance"), "sensed", F.coalesce(-F.col("processed"), F.lit(2**63 - 1)).alias("age"), "product_id")
+    best = asked.join(near, [*place, "span"]).where(F.abs(away) <= reach).groupBy(*place, "time").agg(F.min(first).alias("_scene"))
+    hours = (F.col("_scene.sensed") - F.unix_micros("time")) / F.lit(3_600_000_000.0)
+    return (measured.join(best, [*place, "time"], "left")
+            .select(*(measured[c] for c in measured.columns), F.col("_scene.product_id").alias("product_id"), hours.alias("delta_hours")))
+
+
+def match_measurements(measured: DataFrame, tables_dir: str, dataset: str = "sentinel-2-l2a", max_delta_hours: float = 24.0) -> DataFrame:
+    """:func:`nearest_scenes` among the tables' published items of a dataset, reading only files near the measurements."""
+    reach = F.make_dt_interval(hours=F.lit(0), secs=F.lit(max_delta_hours * 3600 + 1))
+    bounds = [f(c).alias(f"{n}_{c}") for c in ("lon", "lat") for n, f in (("min", F.min), ("max", F.max))]
+    around = measured.agg((F.min("time") - reach).cast("string").alias("start"), (F.max("time") + reach).cast("string").alias("end"), *bounds).first()
+    # a little wider, since a place on the edge of a scene counts
+    box = None if around.min_lon is None or around.min_lat is None else (around.min_lon - 1e-6, around.min_lat - 1e-6, around.max_lon + 1e-6, around.max_lat + 1e-6)
+    items = published_items(measured.sparkSession, tables_dir, datasets=[dataset], start=around.start, end=around.end, box=box)
+    return nearest_scenes(measured, items, max_delta_hours)

@@ -236,18 +236,29 @@ def baseline_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insar_stacks(spark: SparkSession, tables_dir: str, box: Sequence[float] = (-180.0, -90.0, 180.0, 90.0),
                  relative_orbit: int | None = None) -> DataFrame:
-    """Time-ordered SLC scenes per (relative orbit, direction, mode) over a box, with the gap to the previous."""
+    """Time-ordered SLC scenes per (relative orbit, direction, mode) over a box, with the gap to the previous pass."""
     items = published_items(spark, tables_dir, datasets=["sentinel-1-slc"], box=box)
     xmin, ymin, xmax, ymax = box
     items = items.filter((F.col("bbox.xmin") < xmax) & (F.col("bbox.xmax") > xmin)
                          & (F.col("bbox.ymin") < ymax) & (F.col("bbox.ymax") > ymin))
     if relative_orbit is not None:
         items = items.filter(F.col("`sat:relative_orbit`") == relative_orbit)
-    part = [F.col("`sat:relative_orbit`"), F.col("`sat:orbit_state`"), F.col("`sar:instrument_mode`")]
-    w = Window.partitionBy(*part).orderBy("datetime", "id")
-    return items.select(
+    return stacked(items)
+
+
+def stacked(items: DataFrame, same_pass_hours: float = 1.0) -> DataFrame:
+    """Dated scenes per (relative orbit, direction, mode) in time order, with their pass and the days since the pass before.
+
+    A pass is a run of scenes with less than ``same_pass_hours`` from one to the next: slices of one flight over the track.
+    """
+    track = ["relative_orbit", "orbit_state", "mode"]
+    scenes = items.where("datetime IS NOT NULL").select(
         F.col("`sat:relative_orbit`").alias("relative_orbit"), F.col("`sat:orbit_state`").alias("orbit_state"),
-        F.col("`sar:instrument_mode`").alias("mode"), "id", "datetime",
-        F.row_number().over(w).alias("position"),
-        ((F.unix_micros("datetime") - F.unix_micros(F.lag("datetime").over(w))) / F.lit(86_400_000_000.0))
-        .alias("days_since_previous"))
+        F.col("`sar:instrument_mode`").alias("mode"), "id", "datetime", F.unix_micros("datetime").alias("_t"))
+    w = Window.partitionBy(*track).orderBy("datetime", "id")
+    begins = F.coalesce(F.col("_t") - F.lag("_t").over(w) >= F.lit(int(same_pass_hours * 3_600_000_000)), F.lit(True))
+    numbered = scenes.select("*", F.row_number().over(w).alias("position"), begins.cast("int").alias("_begins"))
+    numbered = numbered.withColumn("pass", F.sum("_begins").over(w))
+    of_pass = lambda back: F.min("_t").over(Window.partitionBy(*track).orderBy("pass").rangeBetween(-back, -back))
+    return numbered.select(*track, "id", "datetime", "position", "pass",
+                           ((of_pass(0) - of_pass(1)) / F.lit(86_400_000_000.0)).alias("days_since_previous"))

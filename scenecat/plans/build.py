@@ -23,12 +23,21 @@ def raw_with_geometry(kept: DataFrame, records: DataFrame) -> DataFrame:
 def built_rows(spark: SparkSession, tables_dir: str, drop_prelaunch: bool = True,
                exclusions=None) -> DataFrame:
     """Raw rows (with geometry) of every platform-day's newest catalogue file."""
-    rows = tables.catalog_rows(spark, tables_dir)
-    pages = tables.odata_pages(spark, tables_dir)
-    kept = kept_rows(rows, newest=True, drop_prelaunch=drop_prelaunch, exclusions=exclusions)
+    return rows_built_from(tables.catalog_rows(spark, tables_dir), tables.odata_pages(spark, tables_dir), drop_prelaunch, exclusions)
+
+
+def rows_built_from(lines: DataFrame, pages: DataFrame, drop_prelaunch: bool = True, exclusions=None) -> DataFrame:
+    """Raw rows (with geometry) of the newest file of every platform-day among catalogue ``lines``."""
+    kept = kept_rows(lines, newest=True, drop_prelaunch=drop_prelaunch, exclusions=exclusions)
     return raw_with_geometry(kept, rec.latest_records(pages))
 
 
+def without_failed_days(raw: DataFrame) -> DataFrame:
+    """Raw rows less those of days that hold a time nobody can read; such days aren't built."""
+    failed = raw.where("bad_time").select("source_key").distinct()
+    return raw.join(failed, "source_key", "left_anti")
+
+
 def stored_columns(raw: DataFrame, types: dict[str, list[tuple[str, str, str]]]) -> DataFrame:
     """The stored raw layout: keys, fixed columns, typed attribute columns, geometry, bbox.
 

@@ -21,7 +21,7 @@ from ..session import new_work_dir, prepare
 from ..sinks import file_log, store
 from ..sinks.geoparquet import write_geoparquet
 from ..sources import tables
-from .build import built_rows
+from .build import rows_built_from, without_failed_days
 
 ITEM_PARTS = ("mission", "bucket", "month")
 STAC_GEOPARQUET_KEY = "stac-geoparquet"
@@ -85,9 +85,16 @@ def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_publish(spark: SparkSession, tables_dir: str, out_dir: str,
                 months: Sequence[str] | None = None) -> DataFrame:
     """Publish the newest built rows of every platform-day; returns items per output read back."""
+    return publish_lines(spark, tables.catalog_rows(spark, tables_dir), tables.odata_pages(spark, tables_dir), out_dir, months)
+
+
+def publish_lines(spark: SparkSession, lines: DataFrame, pages: DataFrame, out_dir: str,
+                  months: Sequence[str] | None = None) -> DataFrame:
+    """Publish what catalogue ``lines`` and saved response ``pages`` hold; returns items per output read back."""
     prepare(spark)
     # items read the raw columns many times over; stored once, they aren't computed anew for each
-    items = publishable_items(store.materialise(spark, built_rows(spark, tables_dir, drop_prelaunch=True), "raw-rows"))
+    raw = store.materialise(spark, rows_built_from(lines, pages), "raw-rows")
+    items = publishable_items(without_failed_days(raw))
     manifest = write_items(items, out_dir, months)
     expected = {}
     for m in manifest:
