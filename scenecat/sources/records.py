@@ -52,6 +52,8 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     otherwise be parsed by a few tasks. Large inputs already arrive in many
     splits and are left alone, so they pay no extra exchange.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
