@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scenecat.functions.geometry import wkb_of
 from scenecat.operators import coverage, search, tracing
 from scenecat.plans import changes
+from scenecat.plans.build import without_failed_days
 
 OLD, NEW = "20260601", "20260901"
 
@@ -96,3 +97,8 @@ def test_slices_of_one_flight_are_one_pass(spark):
     got = search.stacked(items).where("relative_orbit = 7").orderBy("position").collect()
     assert [r["pass"] for r in got] == [1, 1, 1, 2, 2, 2]
     assert [r.days_since_previous for r in got] == [None] * 3 + [pytest.approx(12.0)] * 3
+
+
+def test_one_unreadable_time_keeps_its_whole_day_out(spark):
+    raw = spark.createDataFrame([("day1", "a", False), ("day1", "b", True), ("day2", "c", False)], "source_key string, id string, bad_time boolean")
+    assert [r.id for r in without_failed_days(raw).collect()] == ["c"]
