@@ -66,12 +66,14 @@ def union_long(kept: DataFrame, entries: DataFrame) -> DataFrame:
 
 def union_evolving_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute values of the union of per-day raw tables, with the union's column types."""
+    from ..sinks import store
+
     rows = tables.catalog_rows(spark, tables_dir)
     pages = tables.odata_pages(spark, tables_dir)
-    kept = kept_rows(rows, newest=True)
-    records = rec.latest_records(pages)
-    matched = kept.select("platform", "day", "Id").join(records.select("Id", "Attributes"), "Id")
-    entries = rec.attribute_entries(matched, "platform", "day", "Id")
+    # both are read several times over: stored once, pages and lines are parsed once
+    kept = store.materialise(spark, kept_rows(rows, newest=True).select("platform", "day", "Id"), "kept-lines")
+    matched = kept.join(rec.latest_records(pages).select("Id", "Attributes"), "Id")
+    entries = store.materialise(spark, rec.attribute_entries(matched, "platform", "day", "Id"), "attribute-entries")
     return union_long(kept, entries)
 
 
