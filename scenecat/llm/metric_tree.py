@@ -137,7 +137,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, run: Stored, k: int = 10, pivo
     def search(asked: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
         packed = asked.groupBy("page", block).agg(F.collect_list(F.struct("vec_id", "v", "worst")).alias("queries"))
-        return packed.join(pages, "page").mapInPandas(searched, schema)
+        # many pages may be asked for each query, which the size of the query table doesn't tell: without the hint, it could be broadcast
+        return packed.hint("merge").join(pages, "page").mapInPandas(searched, schema)
 
     def further(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The pages beyond the first that may hold a better entry than the worst so far."""

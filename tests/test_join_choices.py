@@ -6,6 +6,8 @@ import random
 
 import pandas as pd
 
+from scenecat.llm import metric_tree
+from scenecat.llm.common import Stored
 from scenecat.session import new_work_dir
 
 
@@ -19,3 +21,9 @@ def test_joins_reckon_with_compressed_files(spark):
     spark.createDataFrame(pd.DataFrame({"id": range(200), "body": [rnd.randbytes(5_000).hex() for _ in range(200)]})).write.parquet(path)
     pages = spark.read.parquet(path)
     assert "BroadcastHashJoin" not in plan(pages.join(pages.withColumnRenamed("body", "other"), "id"))
+
+
+def test_pages_of_vectors_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [i % 7, i % 11]) for i in range(60)], "vec_id long, v array<long>")
+    found = plan(metric_tree.top_k(vectors, vectors, Stored(spark, "t"), k=3, pivots=3, page_rows=20))
+    assert "SortMergeJoin [page" in found and "BroadcastHashJoin [page" not in found
