@@ -27,3 +27,8 @@ def test_pages_of_vectors_are_not_broadcast(spark):
     vectors = spark.createDataFrame([(i, [i % 7, i % 11]) for i in range(60)], "vec_id long, v array<long>")
     found = plan(metric_tree.top_k(vectors, vectors, Stored(spark, "t"), k=3, pivots=3, page_rows=20))
     assert "SortMergeJoin [page" in found and "BroadcastHashJoin [page" not in found
+
+
+def test_a_batch_of_saved_pages_fits_in_a_task(spark):
+    largest_page = 600_000
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * largest_page < 200_000_000
