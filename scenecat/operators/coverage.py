@@ -74,7 +74,8 @@ def products_over(spark: SparkSession, published: str, boxes: Sequence[tuple] =
     asked = (asked.withColumn("bbox", F.struct("xmin", "ymin", "xmax", "ymax")).withColumn("cell", F.explode(grid_cells(cell))).drop("bbox"))
     corner = F.struct(F.floor(F.greatest("xmin", "bbox.xmin") / cell).cast("int").alias("cx"),
                       F.floor(F.greatest("ymin", "bbox.ymin") / cell).cast("int").alias("cy"))
-    near = found.join(asked, "cell").where((F.col("bbox.xmin") < F.col("xmax")) & (F.col("bbox.xmax") > F.col("xmin"))
+    # the areas came as a list, so they are few; items stay where they were read
+    near = found.join(F.broadcast(asked), "cell").where((F.col("bbox.xmin") < F.col("xmax")) & (F.col("bbox.xmax") > F.col("xmin"))
                                            & (F.col("bbox.ymin") < F.col("ymax")) & (F.col("bbox.ymax") > F.col("ymin")) & (F.col("cell") == corner))
     return (near.withColumn("covered", areas.covered_part("geometry", "xmin", "ymin", "xmax", "ymax")).where("covered > 0")
             .select("area", "product_id", "dataset", "datetime", "href", "covered"))

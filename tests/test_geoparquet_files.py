@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from scenecat.sinks.geoparquet import write_geoparquet
+from scenecat.sinks.geoparquet import with_file_numbers, write_geoparquet
 
 
 def test_split_partitions_continue_the_order(spark):
@@ -20,3 +20,10 @@ def test_split_partitions_continue_the_order(spark):
     for day in "ab":
         ids = [i for f in sorted(glob.glob(f"{out}/day={day}/*.parquet")) for i in pq.ParquetFile(f).read().column("id").to_pylist()]
         assert ids == sorted((r["id"] for r in rows.filter(F.col("day") == day).collect()), reverse=True)
+
+
+def test_rows_of_groups_that_fit_in_a_file_are_not_numbered(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("id"), (F.col("id") % 4).alias("day"))
+    numbered = with_file_numbers(rows, ["day"], [F.col("id")], max_file_rows=10)
+    assert {r._f_part for r in numbered.collect()} == {0}
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
