@@ -27,3 +27,11 @@ def test_rows_of_groups_that_fit_in_a_file_are_not_numbered(spark):
     numbered = with_file_numbers(rows, ["day"], [F.col("id")], max_file_rows=10)
     assert {r._f_part for r in numbered.collect()} == {0}
     assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_texts_end_a_row_group_early(spark):
+    rows = spark.range(0, 12_000, 1, 1).select(
+        F.col("id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 160).alias("text"), F.lit(None).cast("binary").alias("geometry"),
+        F.lit(None).cast("struct<xmin:double,ymin:double,xmax:double,ymax:double>").alias("bbox"))
+    found, = write_geoparquet(rows, tempfile.mkdtemp())
+    assert len(found["groups"]) > 1 and sum(g["rows"] for g in found["groups"]) == 12_000
