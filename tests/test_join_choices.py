@@ -8,7 +8,9 @@ import pandas as pd
 
 from scenecat.llm import metric_tree
 from scenecat.llm.common import Stored
+from scenecat.plans.build import without_failed_days
 from scenecat.session import new_work_dir
+from scenecat.sources import records
 
 
 def plan(df) -> str:
@@ -32,3 +34,19 @@ def test_pages_of_vectors_are_not_broadcast(spark):
 def test_a_batch_of_saved_pages_fits_in_a_task(spark):
     largest_page = 600_000
     assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * largest_page < 200_000_000
+
+
+def test_raw_rows_are_not_shuffled_to_leave_out_failed_days(spark):
+    path = new_work_dir(spark, "raw") + "/t"
+    spark.createDataFrame(pd.DataFrame({"source_key": [f"f{i % 9}" for i in range(900)], "bad_time": [i % 9 == 0 for i in range(900)],
+                                        "text": [random.Random(i).randbytes(2_000).hex() for i in range(900)]})).write.parquet(path)
+    kept = without_failed_days(spark.read.parquet(path))
+    assert "SortMergeJoin" not in plan(kept) and kept.count() == 800
+
+
+def test_attributes_are_parsed_once(spark):
+    # made-up attributes, one name given twice
+    given = '[{"Name":"a","Value":1,"ValueType":"Integer"},{"Name":"b","Value":"x","ValueType":"String"},{"Name":"a","Value":2.5,"ValueType":"Double"},{"Value":3}]'
+    found = records.attribute_entries(spark.createDataFrame([("p", given), ("q", None)], "Id string, Attributes string"), "Id")
+    assert [tuple(r) for r in found.collect()] == [("p", "b", "x", "string", "String"), ("p", "a", "2.5", "number", "Double")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("StructField(Name,") <= 1
