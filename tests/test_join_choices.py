@@ -8,9 +8,11 @@ import pandas as pd
 
 from scenecat.llm import metric_tree
 from scenecat.llm.common import Stored
+from scenecat.operators import lines
 from scenecat.plans.build import without_failed_days
 from scenecat.session import new_work_dir
 from scenecat.sources import records
+from scenecat.sources.tables import CATALOG_COLUMNS
 
 
 def plan(df) -> str:
@@ -50,3 +52,30 @@ def test_attributes_are_parsed_once(spark):
     found = records.attribute_entries(spark.createDataFrame([("p", given), ("q", None)], "Id string, Attributes string"), "Id")
     assert [tuple(r) for r in found.collect()] == [("p", "b", "x", "string", "String"), ("p", "a", "2.5", "number", "Double")]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("StructField(Name,") <= 1
+
+
+def saved_pages(spark):
+    """Two made-up response pages, the later with a newer copy of one record."""
+    bodies = ['{"value":[{"Id":"p","Name":"old","Attributes":[]},{"Id":"q","Name":"q"}]}', '{"value":[{"Id":"p","Name":"new","Attributes":[]}]}']
+    return spark.createDataFrame([(i, f"2026-01-0{i}", "ids", b) for i, b in enumerate(bodies, 1)], "page_id long, fetched_at string, kind string, body string")
+
+
+def catalogue_lines(spark):
+    """Made-up lines of two generations of a day; one id comes twice in a file."""
+    key = "S1A/2024/05/S1A_20240513_COPERNICUS_catalogue_{}.csv"
+    given = [(key.format(g), n, i, f"{i}{n}", *[None] * (len(CATALOG_COLUMNS) - 2)) for g, n, i in (("20251115", 1, "p"), ("20260601", 1, "p"), ("20260601", 2, "p"), ("20260601", 3, "q"))]
+    return spark.createDataFrame(given, "source_key string, line_no long, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS))
+
+
+def test_records_are_sorted_after_the_shuffle_only(spark):
+    found = records.latest_records(saved_pages(spark))
+    assert "Sort" in plan(found) and "Sort" not in plan(found).split("Exchange", 1)[1]
+    assert sorted((r.Id, r.Name, r.copies) for r in found.collect()) == [("p", "new", 2), ("q", "q", 1)]
+
+
+def test_lines_are_shuffled_once_for_the_join_with_records(spark):
+    first = lines.first_line_per_id(catalogue_lines(spark))
+    joined = first.join(records.latest_records(saved_pages(spark)).select("Id", "copies").hint("merge"), "Id", "left")
+    assert plan(joined).count("Exchange hashpartitioning") == 2
+    assert sorted((r.source_key[-12:-4], r.line_no, r.Id, r.copies) for r in joined.collect()) == [
+        ("20251115", 1, "p", 2), ("20260601", 1, "p", 2), ("20260601", 3, "q", 1)]
