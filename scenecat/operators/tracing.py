@@ -91,7 +91,7 @@ def resolve(asked: DataFrame, archive: DataFrame) -> DataFrame:
 
 def resolve_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the archive holds today for each name in the saved snapshot: the product, another processing, or nothing."""
-    kept = kept_rows(tables.catalog_rows(spark, tables_dir), drop_prelaunch=True)
-    records = rec.latest_records(tables.odata_pages(spark, tables_dir))
+    kept = kept_rows(tables.catalog_rows(spark, tables_dir).select("source_key", "line_no", "Id", "Name"), drop_prelaunch=True)
+    records = rec.latest_names(tables.odata_pages(spark, tables_dir))
     asked = tables.read_table(spark, tables_dir, "id_snapshot").select(F.col("Name").alias("name"))
     return resolve(asked, named_items(published_items(spark, tables_dir), kept, records))

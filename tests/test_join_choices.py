@@ -79,3 +79,10 @@ def test_lines_are_shuffled_once_for_the_join_with_records(spark):
     assert plan(joined).count("Exchange hashpartitioning") == 2
     assert sorted((r.source_key[-12:-4], r.line_no, r.Id, r.copies) for r in joined.collect()) == [
         ("20251115", 1, "p", 2), ("20260601", 1, "p", 2), ("20260601", 3, "q", 1)]
+
+
+def test_names_are_found_without_shuffling_whole_records(spark):
+    found = records.latest_names(saved_pages(spark))
+    assert "Attributes" not in plan(found).split("Exchange", 1)[0]
+    assert sorted(tuple(r) for r in found.collect()) == [("p", "new"), ("q", "q")]
+
