@@ -86,3 +86,9 @@ def test_names_are_found_without_shuffling_whole_records(spark):
     assert "Attributes" not in plan(found).split("Exchange", 1)[0]
     assert sorted(tuple(r) for r in found.collect()) == [("p", "new"), ("q", "q")]
 
+
+def test_file_keys_are_parsed_once_per_file(spark):
+    files = lines.catalogue_files(catalogue_lines(spark)).where("generation > '20260101'")
+    optimized = files._jdf.queryExecution().optimizedPlan().toString()
+    assert "COPERNICUS" not in optimized.split("Aggregate", 1)[1]
+    assert [(r.platform, r.day, r.generation) for r in files.collect()] == [("S1A", "20240513", "20260601")]
