@@ -58,7 +58,8 @@ def write_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows = tables.catalog_rows(spark, tables_dir)
     listing = tables.read_table(spark, tables_dir, "csv_listing")
-    records = rec.latest_records(tables.odata_pages(spark, tables_dir))
+    # read for the column types and for both generations: stored once, pages are parsed once
+    records = store.materialise(spark, rec.latest_records(tables.odata_pages(spark, tables_dir)), "records")
     types = mission_type_map(records)
     ranked = ranked_files(rows)
     last = ranked.groupBy("platform", "day").agg(F.max("rank").alias("rank"))
